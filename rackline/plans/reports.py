@@ -35,9 +35,10 @@ from rackline.operators.topk import top_k
 
 def matching_products(tables, dims, filters=None, columns=("product_id",)) -> DataFrame:
     """Products whose ``dims`` label ids exist and whose labels pass ``filters``."""
+    products = tables["products"]
     id_cols = [DIMENSIONS[d][1] for d in dims]
-    wanted = list(dict.fromkeys([*columns, *id_cols]))
-    base = tables["products"].select(*wanted)
+    own = [c for c in columns if c in products.columns]
+    base = products.select(*dict.fromkeys([*own, *id_cols]))
     return with_labels(tables, base, dims, filters).select(*columns)
 
 
