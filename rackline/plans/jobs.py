@@ -22,6 +22,7 @@ from rackline.operators.sales import line_amounts as _line_amounts
 from rackline.operators.sales import trailing_window_lines as _trailing_window_lines
 from rackline.plans import feeds, reports, sales
 from rackline.session import scratch_path
+from rackline.sinks.export import export_csv, export_json_lines, read_json_lines, read_lines
 from rackline.sinks.tables import append, publish
 from rackline.sources.tables import ShopTables
 from rackline.sources.tables import scan_receipt_lines as _scan_receipt_lines
@@ -321,3 +322,24 @@ def fill_receipt_defaults(spark: SparkSession, root: str) -> DataFrame:
     return receipts_in_window(receipts, DEFAULT_AS_OF).select(
         "receipt_id", "customer_id", "address_id", F.col("sold_at")
     )
+
+
+# Exports --------------------------------------------------------------------
+
+def export_report_csv(spark: SparkSession, root: str, output: str | None = None,
+                      as_of: datetime = DEFAULT_AS_OF, title: str = "top_customers") -> DataFrame:
+    """The default top-customers report as one CSV file; returns its lines."""
+    report = reports.top_customers(_tables(spark, root), as_of=as_of)
+    path = export_csv(report, _out(spark, output, "exports"), title, as_of)
+    if path is None:
+        return spark.createDataFrame([], "line_no int, text string")
+    return read_lines(spark, path)
+
+
+def export_report_json(spark: SparkSession, root: str, output: str | None = None,
+                       as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The default top-customers report as JSON Lines; returns the parsed rows."""
+    report = reports.top_customers(_tables(spark, root), as_of=as_of)
+    folder = _out(spark, output, "export_json")
+    export_json_lines(report, folder)
+    return read_json_lines(spark, folder, report)

@@ -71,3 +71,69 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     if version is None:
         raise FileNotFoundError(f"nothing published under {root}")
     return spark.read.parquet(f"{root.rstrip('/')}/{version}/{name}")
+
+
+def bulk_append(
+    rows: DataFrame, columns: list[str], table: str, path: str
+) -> DataFrame:
+    """Append a batch of rows given with a column list to a shop table.
+
+    ``rows`` holds the listed columns in order (any names, e.g. text read
+    from a VALUES batch); they are renamed to ``columns``, the table's other
+    columns are null, and every value is cast to the declared type.  Returns
+    the batch as appended.
+    """
+    from rackline.schemas import SCHEMAS
+
+    schema = SCHEMAS[table]
+    unknown = [c for c in columns if c not in schema.fieldNames()]
+    if unknown:
+        raise ValueError(f"{table} has no columns {unknown}")
+    if len(rows.columns) != len(columns):
+        raise ValueError("the column list and the rows disagree in width")
+    named = rows.toDF(*columns)
+    full = named.select(
+        *[
+            (F.col(f.name) if f.name in columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+    )
+    append(full, path)
+    return full
+
+
+def insert_select(
+    source: DataFrame,
+    projection: dict,
+    table: str,
+    path: str,
+    new_ids_in_order: list[str] | None = None,
+) -> DataFrame:
+    """Append the projection of a derived table to a shop table.
+
+    ``projection`` maps target columns to Columns over ``source``; unmapped
+    columns are null and values are cast to the declared types.  With
+    ``new_ids_in_order`` the rows get fresh first-column ids after the
+    table's current maximum, numbered in that (total) order of ``source``.
+    """
+    from rackline.operators.ids import assign_ids, max_id
+    from rackline.schemas import SCHEMAS
+
+    schema = SCHEMAS[table]
+    key = schema.fields[0].name
+    if new_ids_in_order is not None:
+        spark = source.sparkSession
+        try:
+            current = max_id(spark.read.schema(schema).parquet(path), key)
+        except Exception:
+            current = 0
+        source = assign_ids(source, "_new_id", new_ids_in_order, current)
+        projection = {**projection, key: F.col("_new_id")}
+    projected = source.select(
+        *[
+            (projection[f.name] if f.name in projection else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in schema.fields
+        ]
+    )
+    append(projected, path)
+    return projected
