@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 # task's share of a hot key, stays near this size.
 ROWS_PER_CHUNK = 2_000_000
 
-_CHUNK = "_chunk"
+_CHUNK = "_scan_chunk"
 
 
 def seconds_ordinal(ts: str) -> Column:
@@ -111,20 +111,20 @@ def prefix_aggregate(
         .orderBy(*[F.col(c) for c in order])
         .rowsBetween(Window.unboundedPreceding, end)
     )
-    local = chunked.withColumn("_local", agg(F.col(value)).over(local_w))
+    local = chunked.withColumn("_scan_local", agg(F.col(value)).over(local_w))
 
-    totals = chunked.groupBy(*keys, _CHUNK).agg(agg(F.col(value)).alias("_total"))
+    totals = chunked.groupBy(*keys, _CHUNK).agg(agg(F.col(value)).alias("_scan_total"))
     before_w = (
         Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     )
-    before = totals.select(*keys, _CHUNK, agg(F.col("_total")).over(before_w).alias("_before"))
+    before = totals.select(*keys, _CHUNK, agg(F.col("_scan_total")).over(before_w).alias("_scan_prior"))
 
     joined = local.join(before, [*keys, _CHUNK])
     if how == "sum":
-        combined = F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(F.col("_before"), F.lit(0))
+        combined = F.coalesce(F.col("_scan_local"), F.lit(0)) + F.coalesce(F.col("_scan_prior"), F.lit(0))
     else:
-        combined = F.greatest(F.col("_local"), F.col("_before"))
-    return joined.withColumn(out, combined).drop("_local", "_before", _CHUNK)
+        combined = F.greatest(F.col("_scan_local"), F.col("_scan_prior"))
+    return joined.withColumn(out, combined).drop("_scan_local", "_scan_prior", _CHUNK)
 
 
 def previous_row(
@@ -146,17 +146,17 @@ def previous_row(
     packed = F.struct(*[F.col(v) for v in values])
 
     local_w = Window.partitionBy(*keys, _CHUNK).orderBy(*[F.col(c) for c in order])
-    local = chunked.withColumn("_prev_local", F.lag(packed).over(local_w))
+    local = chunked.withColumn("_scan_prev_local", F.lag(packed).over(local_w))
 
     # Last row of every chunk: max over a struct led by the ordering columns.
     last = chunked.groupBy(*keys, _CHUNK).agg(
-        F.max(F.struct(*[F.col(c) for c in order], packed.alias("_v"))).alias("_last")
+        F.max(F.struct(*[F.col(c) for c in order], packed.alias("_v"))).alias("_scan_last")
     )
     carry_w = Window.partitionBy(*keys).orderBy(_CHUNK)
     carried = last.select(
-        *keys, _CHUNK, F.lag(F.col("_last._v")).over(carry_w).alias("_prev_chunk")
+        *keys, _CHUNK, F.lag(F.col("_scan_last._v")).over(carry_w).alias("_scan_prev_chunk")
     )
     joined = local.join(carried, [*keys, _CHUNK])
     return joined.withColumn(
-        out, F.coalesce(F.col("_prev_local"), F.col("_prev_chunk"))
-    ).drop("_prev_local", "_prev_chunk", _CHUNK)
+        out, F.coalesce(F.col("_scan_prev_local"), F.col("_scan_prev_chunk"))
+    ).drop("_scan_prev_local", "_scan_prev_chunk", _CHUNK)

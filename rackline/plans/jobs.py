@@ -140,6 +140,14 @@ def top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
     return sales.top_products_per_category(_tables(spark, root))
 
 
+def approx_top_products_by_units(spark: SparkSession, root: str) -> DataFrame:
+    return sales.approx_top_products_by_units(_tables(spark, root))
+
+
+def approx_top_customers_by_spend(spark: SparkSession, root: str) -> DataFrame:
+    return sales.approx_top_customers_by_spend(_tables(spark, root))
+
+
 def line_amounts(spark: SparkSession, root: str) -> DataFrame:
     return _line_amounts(_tables(spark, root)["receipt_lines"])
 
@@ -343,3 +351,13 @@ def export_report_json(spark: SparkSession, root: str, output: str | None = None
     folder = _out(spark, output, "export_json")
     export_json_lines(report, folder)
     return read_json_lines(spark, folder, report)
+
+
+# Loading --------------------------------------------------------------------
+
+def ingest_shop_tables(spark: SparkSession, root: str, output: str | None = None,
+                       as_of: datetime = DEFAULT_AS_OF, strict: bool = False) -> DataFrame:
+    """Load the raw tables into clean tables and a quarantine; counts per table."""
+    from rackline.plans.ingest import ingest_shop_tables as _ingest
+
+    return _ingest(spark, root, _out(spark, output, "ingest"), as_of, strict)
