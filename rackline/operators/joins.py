@@ -18,8 +18,21 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
+# Row counts already taken in this session, by application and plan hash, so
+# a dimension used by several jobs is counted once.
+_COUNTED: dict[tuple[str, int], int] = {}
+
+
+def bounded_count(df: DataFrame) -> int:
+    """Exact row count of ``df``, remembered for identical plans in the session."""
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
+    if key not in _COUNTED:
+        _COUNTED[key] = df.count()
+    return _COUNTED[key]
+
+
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df``."""
-    if df.count() <= max_rows:
+    if bounded_count(df) <= max_rows:
         return F.broadcast(df)
     return df

@@ -36,18 +36,34 @@ def check_schema(table: str, found: StructType, declared: StructType) -> None:
         )
 
 
+# Paths already validated in this session, with the modification time seen.
+_VALIDATED: dict[tuple[str, str], int] = {}
+
+
+def _modified(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getFileStatus(hpath).getModificationTime())
+
+
 def load_table(
     spark: SparkSession, root: str, table: str, validate: bool = True
 ) -> DataFrame:
     """Scan one shop table with its declared schema.
 
     ``validate`` reads only the Parquet footers (no rows) to compare the
-    stored schema with the declared one.
+    stored schema with the declared one; a path is checked again only when
+    its modification time changes.
     """
     declared = SCHEMAS[table]
     path = table_path(root, table)
     if validate:
-        check_schema(table, spark.read.parquet(path).schema, declared)
+        key = (spark.sparkContext.applicationId, path)
+        stamp = _modified(spark, path)
+        if _VALIDATED.get(key) != stamp:
+            check_schema(table, spark.read.parquet(path).schema, declared)
+            _VALIDATED[key] = stamp
     return spark.read.schema(declared).parquet(path)
 
 
