@@ -75,8 +75,11 @@ def plan_chunks(df: DataFrame, ordinal: Column, rows_per_chunk: int = ROWS_PER_C
     return Chunking(int(lo), int(width))
 
 
-def _with_chunk(df: DataFrame, ordinal: Column, rows_per_chunk: int) -> DataFrame:
-    chunking = plan_chunks(df, ordinal, rows_per_chunk)
+def _with_chunk(
+    df: DataFrame, ordinal: Column, rows_per_chunk: int, chunking: Chunking | None = None
+) -> DataFrame:
+    if chunking is None:
+        chunking = plan_chunks(df, ordinal, rows_per_chunk)
     return df.withColumn(_CHUNK, chunking.column(ordinal))
 
 
@@ -90,6 +93,7 @@ def prefix_aggregate(
     inclusive: bool = True,
     ordinal: Column | None = None,
     rows_per_chunk: int = ROWS_PER_CHUNK,
+    chunking: Chunking | None = None,
 ) -> DataFrame:
     """Add ``out``: the running ``sum`` or ``max`` of ``value`` per ``keys``.
 
@@ -97,13 +101,14 @@ def prefix_aggregate(
     ``inclusive`` includes the current row.  An exclusive running sum with no
     earlier rows is 0; an exclusive running max with none is null.
     ``ordinal`` must never decrease along ``order``; it defaults to the first
-    ordering column.
+    ordering column.  A ``chunking`` planned on a superset of the rows (same
+    ordinal) may be passed to skip planning.
     """
     if how not in ("sum", "max"):
         raise ValueError("how must be 'sum' or 'max'")
     agg = F.sum if how == "sum" else F.max
     ordinal = F.col(order[0]) if ordinal is None else ordinal
-    chunked = _with_chunk(df, ordinal, rows_per_chunk)
+    chunked = _with_chunk(df, ordinal, rows_per_chunk, chunking)
 
     end = Window.currentRow if inclusive else -1
     local_w = (

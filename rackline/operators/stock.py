@@ -37,7 +37,7 @@ from rackline.functions.money import line_amount
 from rackline.operators.dedupe import dedupe_receipt_lines
 from rackline.operators.joins import checked_broadcast
 from rackline.operators.latest import latest_per_key
-from rackline.operators.scan import ROWS_PER_CHUNK, prefix_aggregate
+from rackline.operators.scan import ROWS_PER_CHUNK, Chunking, plan_chunks, prefix_aggregate
 from rackline.schemas import SALE_MOVEMENT
 from rackline.session import cut_lineage
 
@@ -123,21 +123,27 @@ def classified_lines(tables) -> DataFrame:
 
 
 def admission_breakpoints(
-    candidates: DataFrame, allow_sellout: bool = False, rows_per_chunk: int = ROWS_PER_CHUNK
+    candidates: DataFrame,
+    allow_sellout: bool = False,
+    rows_per_chunk: int = ROWS_PER_CHUNK,
+    chunking: Chunking | None = None,
 ) -> DataFrame:
     """Per product, the sorted breakpoints ``[(round, k, r)]`` of the fold.
 
     ``candidates``: product_id, line_id, quantity (> 0), start (stock before
     the product's first candidate).  Products never refusing are absent.
+    Every round's lines are a subset of the candidates, so one chunking of
+    the line ids serves all rounds.
     """
     pending = candidates.select("product_id", "line_id", "quantity", "start")
+    if chunking is None:
+        chunking = plan_chunks(pending, F.col("line_id"), rows_per_chunk)
     found: list[DataFrame] = []
     round_no = 0
     while True:
         round_no += 1
         scanned = prefix_aggregate(
-            pending, ["product_id"], ["line_id"], "quantity", "_cum",
-            rows_per_chunk=rows_per_chunk,
+            pending, ["product_id"], ["line_id"], "quantity", "_cum", chunking=chunking,
         )
         left = F.col("start") - F.col("_cum")
         scanned = cut_lineage(
@@ -146,13 +152,13 @@ def admission_breakpoints(
         first_bad = scanned.where(~F.col("_ok")).groupBy("product_id").agg(
             F.min(F.struct("line_id", "_cum", "quantity", "start")).alias("_v")
         )
-        points = cut_lineage(
-            first_bad.select(
-                "product_id",
-                F.lit(round_no).alias("round"),
-                F.col("_v.line_id").alias("k"),
-                (F.col("_v.start") - F.col("_v._cum") + F.col("_v.quantity")).alias("r"),
-            )
+        # One row per product that refused a line: small, and cheap to
+        # recompute from the checkpointed scan.
+        points = first_bad.select(
+            "product_id",
+            F.lit(round_no).alias("round"),
+            F.col("_v.line_id").alias("k"),
+            (F.col("_v.start") - F.col("_v._cum") + F.col("_v.quantity")).alias("r"),
         )
         found.append(points)
         fits_later = (F.col("quantity") <= F.col("r")) if allow_sellout else (
@@ -182,7 +188,8 @@ def admit_candidates(
     ``candidates``: product_id, line_id, quantity (> 0), start, plus any
     other columns, which are kept.  Adds status, stock_before, stock_after.
     """
-    points = admission_breakpoints(candidates, allow_sellout, rows_per_chunk)
+    chunking = plan_chunks(candidates, F.col("line_id"), rows_per_chunk)
+    points = admission_breakpoints(candidates, allow_sellout, rows_per_chunk, chunking)
     with_points = candidates.join(checked_broadcast(points), "product_id", "left")
     bp = F.col("breakpoints")
     line = F.col("line_id")
@@ -200,7 +207,7 @@ def admit_candidates(
     )
     summed = prefix_aggregate(
         flagged, ["product_id"], ["line_id"], "_used", "_used_before",
-        inclusive=False, rows_per_chunk=rows_per_chunk,
+        inclusive=False, chunking=chunking,
     )
     before = (F.col("start") - F.col("_used_before")).cast("int")
     status = (

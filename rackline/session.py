@@ -59,17 +59,22 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return None
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder.
 
     Iterative jobs call this between rounds so that a lost executor only
-    recomputes from the last checkpoint and plans stay small.  Without a
-    configured folder the DataFrame is returned unchanged (still correct,
-    just with a longer lineage).
+    recomputes from the last written table and plans stay small.  Writing
+    Parquet computes ``df`` once; an eager ``checkpoint()`` without a cache
+    computes it twice (once to count, once to write).  Without a configured
+    folder the DataFrame is returned unchanged (still correct, just with a
+    longer lineage).
     """
-    if checkpoint_root(df.sparkSession) is None:
+    spark = df.sparkSession
+    if checkpoint_root(spark) is None:
         return df
-    return df.checkpoint(eager=True)
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
