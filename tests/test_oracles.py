@@ -11,7 +11,7 @@ from rackline.plans.oracle import available, reference_sql
 from tests.oracle_support import duck, rows_of, same_rows
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", available())
 def test_job_matches_reference_sql(spark, data_dir, name, scale):
     root = os.path.join(data_dir, scale)
