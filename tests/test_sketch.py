@@ -26,3 +26,47 @@ def test_estimates_and_membership_within_bounds(spark):
     for key, value in truth.items():
         if value > tenth + 2 * error * total:
             assert key in got
+
+
+def _check_guarantees(got: dict, truth: dict, error: float, n: int = 10):
+    total = sum(truth.values())
+    ranked = sorted(truth.values(), reverse=True)
+    tenth = ranked[n - 1] if len(ranked) >= n else 0
+    assert len(got) == min(n, len(truth))
+    for key, est in got.items():
+        assert abs(truth[key] - est) <= error * total
+        assert truth[key] >= tenth - 2 * error * total
+    for key, value in truth.items():
+        if value > tenth + 2 * error * total:
+            assert key in got
+
+
+def test_top_products_by_units_on_shop_data(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from rackline.operators.sales import valid_lines
+    from rackline.plans import sales
+    from rackline.sources.tables import ShopTables
+
+    tables = ShopTables(spark, f"{data_dir}/sf0.01")
+    exact = (
+        valid_lines(tables["receipt_lines"])
+        .join(tables["products"].select("product_id"), "product_id", "left_semi")
+        .join(tables["receipts"].select("receipt_id"), "receipt_id", "left_semi")
+        .groupBy("product_id").agg(F.sum("quantity").alias("units"))
+    )
+    truth = {r[0]: r[1] for r in exact.collect()}
+    got = {r[0]: r[1] for r in sales.approx_top_products_by_units(tables).collect()}
+    _check_guarantees(got, truth, sales.APPROX_ERROR)
+
+
+def test_top_customers_by_spend_on_shop_data(spark, data_dir):
+    from decimal import Decimal
+
+    from rackline.plans import sales
+    from rackline.sources.tables import ShopTables
+
+    tables = ShopTables(spark, f"{data_dir}/sf0.01")
+    truth = {r[0]: r[3] for r in sales.customer_spend(tables).collect()}
+    got = {r[0]: r[1] for r in sales.approx_top_customers_by_spend(tables).collect()}
+    _check_guarantees(got, truth, Decimal(str(sales.APPROX_ERROR)))
