@@ -14,7 +14,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rackline.functions.filters import optional
+from rackline.functions.filters import apply_filter, label_filter, optional
 from rackline.operators.joins import checked_broadcast
 
 # label column -> (label table, id column in products)
@@ -43,9 +43,9 @@ def with_labels(
     out = products
     for dim in wanted:
         table, id_col = DIMENSIONS[dim]
-        labels = tables[table].select(id_col, dim)
-        if filters.get(dim) is not None:
-            labels = labels.where(F.col(dim) == F.lit(filters[dim]))
+        labels = apply_filter(
+            tables[table].select(id_col, dim), label_filter(**{dim: filters.get(dim)})
+        )
         out = out.join(checked_broadcast(labels), id_col)
     return out
 
