@@ -23,13 +23,18 @@ The rounds leave per product a short list of breakpoints ``(k, r)``.  A line
 is accepted unless it is a breakpoint, or lies after breakpoint ``i`` with a
 quantity too large for ``r_i``.  The stock each line saw is then the opening
 stock minus an exclusive running sum of accepted quantities.
+
+Only the first round runs over every line.  Of the lines after a product's
+first refusal (stock ``r``), at most ``(r - 1) // q`` of quantity ``q`` can
+ever be accepted, and they are the earliest ones, so the later rounds fold a
+set of at most about ``r * ln(r)`` lines per product however long its tail.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rackline.functions.dates import ntz
@@ -180,6 +185,43 @@ def admission_breakpoints(
     )
 
 
+def _accepted_by_breakpoints(allow_sellout: bool):
+    """Acceptance of a line from its product's breakpoints (see module notes)."""
+    bp = F.col("breakpoints")
+    line = F.col("line_id")
+    qty = F.col("quantity")
+    passed = F.size(F.filter(bp, lambda b: b["k"] < line))
+    is_break = F.exists(bp, lambda b: b["k"] == line)
+    last_r = F.element_at(bp, F.greatest(passed, F.lit(1)))["r"]
+    fits = (qty <= last_r) if allow_sellout else (qty < last_r)
+    return F.when(bp.isNull(), F.lit(True)).otherwise((~is_break) & ((passed == 0) | fits))
+
+
+def _tail_candidates(scanned: DataFrame, points: DataFrame, allow_sellout: bool) -> DataFrame:
+    """Lines after each product's first refusal that could still be accepted.
+
+    With stock ``r`` left at the first refusal, stock never exceeds ``r``
+    again, so of the later lines of quantity ``q`` only the first
+    ``(r - 1) // q`` (``r // q`` with sellout) can be accepted: each one
+    accepted takes ``q`` and the next one of that quantity is refused once
+    stock is down to ``q``.  The row number per (product, quantity) is cut at
+    a constant first, which Spark applies inside each task before the
+    shuffle, so a hot product's tail never travels whole.
+    """
+    points = checked_broadcast(points)
+    top = points.agg(F.max("r").alias("r")).first()["r"]
+    if top is None:
+        return scanned.limit(0).select("product_id", "line_id", "quantity", F.col("start"))
+    room = F.col("r") if allow_sellout else F.col("r") - 1
+    fits = (F.col("quantity") <= F.col("r")) if allow_sellout else (F.col("quantity") < F.col("r"))
+    tail = scanned.join(points, "product_id").where((F.col("line_id") > F.col("k")) & fits)
+    rank = F.row_number().over(Window.partitionBy("product_id", "quantity").orderBy("line_id"))
+    cap = int(top) if allow_sellout else max(int(top) - 1, 0)
+    ranked = tail.withColumn("_rank", rank).where(F.col("_rank") <= F.lit(cap))
+    kept = ranked.where(F.col("_rank") <= F.floor(room / F.col("quantity")))
+    return kept.select("product_id", "line_id", "quantity", F.col("r").alias("start"))
+
+
 def admit_candidates(
     candidates: DataFrame, allow_sellout: bool = False, rows_per_chunk: int = ROWS_PER_CHUNK
 ) -> DataFrame:
@@ -187,24 +229,47 @@ def admit_candidates(
 
     ``candidates``: product_id, line_id, quantity (> 0), start, plus any
     other columns, which are kept.  Adds status, stock_before, stock_after.
+
+    One running sum over every line settles everything up to each product's
+    first refusal; the few later lines that could still be accepted are
+    folded in rounds on their own, and a last running sum of accepted
+    quantities gives the stock each line saw.
     """
     chunking = plan_chunks(candidates, F.col("line_id"), rows_per_chunk)
-    points = admission_breakpoints(candidates, allow_sellout, rows_per_chunk, chunking)
-    with_points = candidates.join(checked_broadcast(points), "product_id", "left")
-    bp = F.col("breakpoints")
-    line = F.col("line_id")
-    qty = F.col("quantity")
-    passed = F.size(F.filter(bp, lambda b: b["k"] < line))
-    is_break = F.exists(bp, lambda b: b["k"] == line)
-    last_r = F.element_at(bp, F.greatest(passed, F.lit(1)))["r"]
-    fits = (qty <= last_r) if allow_sellout else (qty < last_r)
-    accepted = F.when(bp.isNull(), F.lit(True)).otherwise(
-        (~is_break) & ((passed == 0) | fits)
+    scanned = prefix_aggregate(
+        candidates, ["product_id"], ["line_id"], "quantity", "_cum", chunking=chunking,
+    )
+    left = F.col("start") - F.col("_cum")
+    scanned = cut_lineage(
+        scanned.withColumn("_ok", (left >= 0) if allow_sellout else (left > 0)), "admission"
+    )
+    first_bad = scanned.where(~F.col("_ok")).groupBy("product_id").agg(
+        F.min(F.struct("line_id", "_cum", "quantity", "start")).alias("_v")
     )
-    flagged = with_points.withColumn("_accepted", accepted).drop("breakpoints")
-    flagged = flagged.withColumn(
-        "_used", F.when(F.col("_accepted"), qty).otherwise(F.lit(0))
+    points = cut_lineage(
+        first_bad.select(
+            "product_id",
+            F.col("_v.line_id").alias("k"),
+            (F.col("_v.start") - F.col("_v._cum") + F.col("_v.quantity")).alias("r"),
+        ),
+        "admission_points",
+    )
+    tail = cut_lineage(_tail_candidates(scanned, points, allow_sellout), "admission_tail")
+    late = tail.limit(0).select("line_id", F.lit(True).alias("_late"))
+    if not tail.isEmpty():
+        breakpoints = admission_breakpoints(tail, allow_sellout, rows_per_chunk, chunking)
+        judged = tail.join(checked_broadcast(breakpoints), "product_id", "left")
+        late = cut_lineage(
+            judged.where(_accepted_by_breakpoints(allow_sellout)).select(
+                "line_id", F.lit(True).alias("_late")
+            ),
+            "admission_late",
+        )
+    qty = F.col("quantity")
+    flagged = scanned.join(checked_broadcast(late), "line_id", "left").withColumn(
+        "_accepted", F.col("_ok") | F.col("_late").isNotNull()
     )
+    flagged = flagged.withColumn("_used", F.when(F.col("_accepted"), qty).otherwise(F.lit(0)))
     summed = prefix_aggregate(
         flagged, ["product_id"], ["line_id"], "_used", "_used_before",
         inclusive=False, chunking=chunking,
@@ -216,9 +281,12 @@ def admit_candidates(
         .otherwise(F.lit(INSUFFICIENT))
     )
     after = F.when(F.col("_accepted"), before - qty).otherwise(before).cast("int")
-    return summed.withColumn("status", status).withColumn(
-        "stock_before", before
-    ).withColumn("stock_after", after).drop("_accepted", "_used", "_used_before")
+    return (
+        summed.withColumn("status", status)
+        .withColumn("stock_before", before)
+        .withColumn("stock_after", after)
+        .drop("_accepted", "_used", "_used_before", "_cum", "_ok", "_late")
+    )
 
 
 def admit_sales(
