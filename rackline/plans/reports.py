@@ -17,6 +17,7 @@ as a tie-breaker.  Plans follow one pattern:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from decimal import Decimal
 
@@ -31,6 +32,7 @@ from rackline.operators.prices import latest_changes, price_change_log
 from rackline.operators.sales import lines_with_receipts, valid_lines
 from rackline.operators.scan import ROWS_PER_CHUNK
 from rackline.operators.topk import top_k
+from rackline.session import cut_lineage
 
 
 def matching_products(tables, dims, filters=None, columns=("product_id",)) -> DataFrame:
@@ -42,6 +44,20 @@ def matching_products(tables, dims, filters=None, columns=("product_id",)) -> Da
     return with_labels(tables, base, dims, filters).select(*columns)
 
 
+def window_lines(tables, as_of: datetime, months: int | None) -> DataFrame:
+    """Valid lines sold in the trailing window, with their receipt's customer.
+
+    Columns: receipt_id, customer_id, product_id, quantity, amount.  Several
+    reports over the same window can share one materialised copy of this,
+    so the line table is deduplicated and shuffled once.
+    """
+    lines = valid_lines(tables["receipt_lines"]).select(
+        "receipt_id", "product_id", "quantity", "amount"
+    )
+    cutoff = None if months is None else month_cutoff(as_of, months)
+    return lines_with_receipts(lines, tables["receipts"], as_of, cutoff, ("customer_id",))
+
+
 def window_fact(
     tables,
     as_of: datetime,
@@ -49,10 +65,16 @@ def window_fact(
     dims,
     filters=None,
     receipt_columns=("customer_id",),
+    shared: DataFrame | None = None,
 ) -> DataFrame:
     """Valid lines in the window whose product has the ``dims`` labels and
-    passes ``filters``, joined to their receipts."""
+    passes ``filters``, joined to their receipts.
+
+    ``shared`` is an already computed ``window_lines`` for the same window.
+    """
     products = checked_broadcast(matching_products(tables, dims, filters))
+    if shared is not None:
+        return shared.join(products, "product_id", "left_semi")
     lines = valid_lines(tables["receipt_lines"]).select(
         "receipt_id", "product_id", "quantity", "amount"
     )
@@ -73,10 +95,12 @@ def top_customers(
     brand: str | None = None,
     min_amount=None,
     n: int = 10,
+    shared: DataFrame | None = None,
 ) -> DataFrame:
     """Customers by spend in the trailing window, with an optional spend floor."""
     fact = window_fact(
-        tables, as_of, months, ("category", "brand"), {"category": category, "brand": brand}
+        tables, as_of, months, ("category", "brand"), {"category": category, "brand": brand},
+        shared=shared,
     )
     spend = fact.groupBy("customer_id").agg(F.sum("amount").alias("total_spent"))
     if min_amount is not None and min_amount != "":
@@ -94,11 +118,13 @@ def top_products_ranked(
     brand: str | None = None,
     min_amount=None,
     n: int = 10,
+    shared: DataFrame | None = None,
 ) -> DataFrame:
     """``top_products`` with its product_id kept (for charts and ties)."""
     dims = ("category", "brand", "age_range")
     fact = window_fact(
-        tables, as_of, months, dims, {"category": category, "brand": brand}, receipt_columns=()
+        tables, as_of, months, dims, {"category": category, "brand": brand}, receipt_columns=(),
+        shared=shared,
     )
     sold = fact.groupBy("product_id").agg(
         F.sum("quantity").cast("long").alias("units_sold"), F.sum("amount").alias("revenue")
@@ -159,11 +185,13 @@ def frequent_customers(
     category: str | None = None,
     gender: str | None = None,
     n: int = 10,
+    shared: DataFrame | None = None,
 ) -> DataFrame:
     """Customers by units bought in the trailing window, with their spend."""
     fact = window_fact(
         tables, as_of, months, ("brand", "category", "gender"),
         {"brand": brand, "category": category, "gender": gender},
+        shared=shared,
     )
     bought = fact.groupBy("customer_id").agg(
         F.sum("amount").alias("total_spent"), F.sum("quantity").cast("long").alias("units_bought")
@@ -267,14 +295,19 @@ def chart_series_top_products(tables, as_of: datetime = DEFAULT_AS_OF) -> DataFr
 
 
 def dashboard_series(tables, as_of: datetime = DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """The five default reports as chart series, keyed by report name."""
+    """The five default reports as chart series, keyed by report name.
+
+    The three reports over the 12-month window share one written copy of the
+    window's lines.
+    """
+    shared = cut_lineage(window_lines(tables, as_of, 12), "dashboard_window")
     return {
         "top_customers": chart_series(
-            top_customers(tables, as_of=as_of), person_label(), "total_spent",
+            top_customers(tables, as_of=as_of, shared=shared), person_label(), "total_spent",
             [F.col("total_spent").desc(), F.col("customer_id").asc()],
         ),
         "top_products": chart_series(
-            top_products_ranked(tables, as_of=as_of), F.col("product_name"), "revenue",
+            top_products_ranked(tables, as_of=as_of, shared=shared), F.col("product_name"), "revenue",
             [F.col("revenue").desc(), F.col("product_id").asc()],
         ),
         "top_inventory": chart_series(
@@ -282,7 +315,7 @@ def dashboard_series(tables, as_of: datetime = DEFAULT_AS_OF) -> dict[str, DataF
             [F.col("stock").desc(), F.col("product_id").asc()],
         ),
         "frequent_customers": chart_series(
-            frequent_customers(tables, as_of=as_of), person_label(), "units_bought",
+            frequent_customers(tables, as_of=as_of, shared=shared), person_label(), "units_bought",
             [F.col("units_bought").desc(), F.col("customer_id").asc()],
         ),
         "latest_price_changes": chart_series(
@@ -301,11 +334,21 @@ def dashboard_refresh(
     own Parquet table under it.
     """
     series = dashboard_series(tables, as_of)
-    out = None
-    for name, df in series.items():
-        tagged = df.select(F.lit(name).alias("report"), "position", "label", "value")
-        if output_dir is not None:
-            tagged.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/{name}")
-            tagged = tagged.sparkSession.read.parquet(f"{output_dir.rstrip('/')}/{name}")
-        out = tagged if out is None else out.unionByName(tagged)
+
+    def tagged(item):
+        name, df = item
+        rows = df.select(F.lit(name).alias("report"), "position", "label", "value")
+        if output_dir is None:
+            return rows
+        path = f"{output_dir.rstrip('/')}/{name}"
+        rows.write.mode("overwrite").parquet(path)
+        return rows.sparkSession.read.parquet(path)
+
+    # The five reports are independent jobs; writing them side by side lets
+    # the small ones overlap instead of queueing.
+    with ThreadPoolExecutor(max_workers=len(series)) as pool:
+        parts = list(pool.map(tagged, series.items()))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
