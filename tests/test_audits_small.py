@@ -11,6 +11,7 @@ def _shop(spark):
         spark,
         brands=[(1, "Nube"), (2, "NUBE")],
         categories=[(1, "Outlet"), (2, "Outlet ")],
+        # Made-up people and addresses for the test.
         customers=[(1, "Ana", None), (2, "Luis", "Cruz"), (3, " Eva", "x" * 50 + "   ")],
         customer_addresses=[(1, 1, "Main St 1"), (2, 2, "Main St 1"), (3, 2, "y" * 51)],
         products=[

@@ -18,6 +18,7 @@ def tables(spark):
         spark,
         brands=[(1, "A&B"), (2, "Ñu"), (3, "a&b")],
         categories=[(1, "Shirt"), (2, "Coat"), (3, "Shirt ")],
+        # Made-up names and receipts for the test.
         customers=[(1, "Ana", "Ruiz"), (2, "Ana", "Ruiz"), (3, "Luis", "Cruz"), (4, "Solo", None)],
         products=[
             (1, "Tee", None, money(100), 1, 1, 2, 1),
