@@ -475,3 +475,28 @@ def batch_postings(
     outcomes = lines.select("product_id", "quantity", F.lit(ACCEPTED).alias("status"))
     closing = closing_from_outcomes(tables["inventory"], outcomes)
     return priced, closing, ledger
+
+
+def stock_by_category(
+    tables, allow_sellout: bool = False, rows_per_chunk: int = ROWS_PER_CHUNK
+) -> DataFrame:
+    """Per category: products with stock, opening stock, units admitted in
+    order and closing stock (from each product's stock row)."""
+    admitted = admit_sales(tables, allow_sellout, rows_per_chunk)
+    sold = (
+        admitted.where(F.col("status") == ACCEPTED)
+        .groupBy("product_id")
+        .agg(F.sum("quantity").cast("long").alias("_sold"))
+    )
+    opening = opening_stock(tables["inventory"]).select("product_id", F.col("stock").alias("_open"))
+    categories = tables["products"].select("product_id", "category_id").join(
+        checked_broadcast(tables["categories"].select("category_id", "category")), "category_id"
+    )
+    per_product = opening.join(categories, "product_id").join(sold, "product_id", "left")
+    sold_units = F.coalesce(F.col("_sold"), F.lit(0))
+    return per_product.groupBy("category").agg(
+        F.count(F.lit(1)).alias("products"),
+        F.sum("_open").cast("long").alias("opening_stock"),
+        F.sum(sold_units).cast("long").alias("units_sold"),
+        F.sum(F.col("_open") - sold_units).cast("long").alias("closing_stock"),
+    )

@@ -148,6 +148,10 @@ def approx_top_customers_by_spend(spark: SparkSession, root: str) -> DataFrame:
     return sales.approx_top_customers_by_spend(_tables(spark, root))
 
 
+def customer_recency(spark: SparkSession, root: str) -> DataFrame:
+    return sales.customer_recency(_tables(spark, root))
+
+
 def line_amounts(spark: SparkSession, root: str) -> DataFrame:
     return _line_amounts(_tables(spark, root)["receipt_lines"])
 
@@ -245,6 +249,10 @@ def closing_inventory(spark: SparkSession, root: str, output: str | None = None)
     return spark.read.parquet(f"{target}/{version}/inventory")
 
 
+def stock_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return stock.stock_by_category(_tables(spark, root))
+
+
 def refused_sales_by_product(spark: SparkSession, root: str) -> DataFrame:
     return stock.refused_sales_by_product(_tables(spark, root))
 
