@@ -6,6 +6,7 @@ session comes from the platform and the jobs only read settings from it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,12 +53,19 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared folder named by ``spark.checkpoint.dir``, if any."""
+    """The shared folder named by ``spark.checkpoint.dir``, if any.
+
+    A local-mode session without one gets a fresh temporary folder: all its
+    tasks run on this machine, so a local folder is shared by every task.
+    A cluster session must name a shared folder itself.
+    """
     jsc = spark.sparkContext._jsc
     current = jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get()
     value = spark.conf.get("spark.checkpoint.dir", None)
+    if not value and spark.sparkContext.master.startswith("local"):
+        value = tempfile.mkdtemp(prefix="run-rackline-", dir="/tmp")
     if value:
         spark.sparkContext.setCheckpointDir(value)
         return value
