@@ -84,3 +84,11 @@ def test_json_lines_round_trip(spark, scratch_dir):
     text = "".join(open(os.path.join(folder, f)).read() for f in os.listdir(folder) if f.endswith(".json"))
     assert '"last_name":null' in text and '"total_spent":1234.50' in text
     assert read_json_lines(spark, folder, report).collect() == report.collect()
+
+
+def test_upsert_replaces_matching_keys_and_adds_new_ones(spark):
+    from rackline.sinks.tables import upsert
+
+    base = spark.createDataFrame([(1, 5), (2, 7)], "inventory_id long, stock int")
+    changes = spark.createDataFrame([(2, 3), (9, 1)], "inventory_id long, stock int")
+    assert sorted(tuple(r) for r in upsert(base, changes, ["inventory_id"]).collect()) == [(1, 5), (2, 3), (9, 1)]
