@@ -44,18 +44,67 @@ def _violations(df: DataFrame, table: str, column, rule: str, row_id: str) -> Da
     )
 
 
-def audit_not_null(tables) -> DataFrame:
-    """Nulls in mandatory columns: one row per (table, column, row)."""
+def _row_rules(table: str, families: tuple[str, ...]) -> list:
+    """(column_name, rule, failing condition) for the rules that look at one
+    row at a time: nulls, value checks, text lengths and the money range."""
+    rules = []
+    if "not_null" in families:
+        rules += [(c, "not_null", F.col(c).isNull()) for c in mandatory_columns(table)]
+    if "check" in families:  # a null passes a check
+        rules += [
+            (column, "check", ~_OPS[op](F.col(column), F.lit(bound)))
+            for t, column, op, bound in CHECKS if t == table
+        ]
+    if "length" in families:
+        rules += [
+            (column, "length", F.length(F.rtrim(F.col(column))) > limit)
+            for t, column, limit in TEXT_LIMITS if t == table
+        ]
+    if "money_range" in families:
+        for t, column in MONEY_COLUMNS:
+            if t != table:
+                continue
+            if (t, column) == ("receipt_lines", "amount"):
+                # The computed amount, checked at full precision before any cast.
+                value = F.col("unit_price") * F.col("quantity")
+            else:
+                value = F.col(column)
+            rules.append((column, "money_range", outside_narrow_money(value)))
+    return rules
+
+
+def _row_audit(tables, families: tuple[str, ...]) -> DataFrame:
+    """Row-local violations of ``families``: one scan per table, each row
+    exploding into the (column, rule) pairs it breaks."""
     parts = []
     for table in SHOP_TABLES:
-        df = tables[table]
+        rules = _row_rules(table, families)
+        if not rules:
+            continue
         key = first_column(table)
-        flags = F.array_compact(
-            F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in mandatory_columns(table)])
+        hits = F.array_compact(
+            F.array(
+                *[
+                    F.when(F.coalesce(failing, F.lit(False)), F.struct(F.lit(c).alias("c"), F.lit(r).alias("r")))
+                    for c, r, failing in rules
+                ]
+            )
         )
-        exploded = df.select(F.col(key).alias("_row"), F.explode(flags).alias("_column"))
-        parts.append(_violations(exploded, table, F.col("_column"), "not_null", "_row"))
-    return _union(parts).distinct()
+        exploded = tables[table].select(F.col(key).alias("_row"), F.explode(hits).alias("_hit"))
+        parts.append(
+            exploded.select(
+                F.lit(table).alias("table_name"),
+                F.col("_hit.c").alias("column_name"),
+                F.col("_hit.r").alias("rule"),
+                F.col("_row").cast("long").alias("row_id"),
+            )
+        )
+    return _union(parts)
+
+
+def audit_not_null(tables) -> DataFrame:
+    """Nulls in mandatory columns: one row per (table, column, row)."""
+    return _row_audit(tables, ("not_null",)).distinct()
 
 
 def audit_unique(tables) -> DataFrame:
@@ -104,41 +153,24 @@ _OPS = {
 
 def audit_checks(tables) -> DataFrame:
     """Values failing the shop's checks; a null passes."""
-    parts = []
-    for table, column, op, bound in CHECKS:
-        df = tables[table]
-        failing = df.where(~_OPS[op](F.col(column), F.lit(bound)))
-        parts.append(_violations(failing, table, column, "check", first_column(table)))
-    return _union(parts).distinct()
+    return _row_audit(tables, ("check",)).distinct()
 
 
 def audit_type_limits(tables) -> DataFrame:
     """Text over its declared length and money outside the narrow type."""
-    parts = []
-    for table, column, limit in TEXT_LIMITS:
-        df = tables[table]
-        too_long = df.where(F.length(F.rtrim(F.col(column))) > limit)
-        parts.append(_violations(too_long, table, column, "length", first_column(table)))
-    for table, column in MONEY_COLUMNS:
-        df = tables[table]
-        if (table, column) == ("receipt_lines", "amount"):
-            # The computed amount, checked at full precision before any cast.
-            value = F.col("unit_price") * F.col("quantity")
-        else:
-            value = F.col(column)
-        outside = df.where(outside_narrow_money(value))
-        parts.append(_violations(outside, table, column, "money_range", first_column(table)))
-    return _union(parts).distinct()
+    return _row_audit(tables, ("length", "money_range")).distinct()
 
 
 def audit_all(tables) -> DataFrame:
-    """Every violation of every family, once per (table, column, rule, row)."""
+    """Every violation of every family, once per (table, column, rule, row).
+
+    The row-local families share one scan per table; keys and references
+    add their aggregates and anti-joins.
+    """
     return _union(
         [
-            audit_not_null(tables),
+            _row_audit(tables, ("not_null", "check", "length", "money_range")),
             audit_unique(tables),
             audit_foreign_keys(tables),
-            audit_checks(tables),
-            audit_type_limits(tables),
         ]
     ).distinct()
