@@ -59,3 +59,26 @@ def test_stock_stream_equals_in_order_admission(spark, scratch_dir):
     )
     want = stock.stock_ledger(t, ts("2026-01-01 00:00:00"))
     assert rows(ledger, ["stock_change_id"]) == rows(want, ["stock_change_id"])
+
+
+def test_product_totals_stream_counts_each_line_once(spark, scratch_dir):
+    from rackline.plans import sales
+
+    lines = [(i, 1, 1 if i % 3 else 2, money(2), 1 + i % 2, None) for i in range(1, 25)]
+    lines += [lines[4], lines[9]]  # redelivered copies
+    t = shop(
+        spark,
+        products=[(1, "A", "d", money(5), 1, 1, 1, 1), (2, "B", "d", money(5), 1, 1, 1, 1)],
+        categories=[(1, "C")],
+        brands=[(1, "B")],
+        receipts=[(1, 1, None, ts("2025-01-01 00:00:00"))],
+        receipt_lines=lines,
+    )
+    source, sink, ck = (os.path.join(scratch_dir, x) for x in ("src", "sink", "ck"))
+    _feed(t["receipt_lines"], source, [(1, 10), (11, 18)], "line_id")
+    runner.start_product_totals(runner.feed(spark, f"{source}/*", "receipt_lines", 1), t, sink, ck).awaitTermination()
+    _feed(t["receipt_lines"], f"{source}/later", [(19, 24)], "line_id")
+    runner.start_product_totals(runner.feed(spark, f"{source}/*", "receipt_lines", 1), t, sink, ck).awaitTermination()
+    got = rows(runner.read_totals(spark, sink, "product_id long, units_sold long, revenue decimal(22,2)", "product_id"), ["product_id"])
+    want = [(r[0], r[5], r[6]) for r in rows(sales.product_sales(t), ["product_id"])]
+    assert got == want
