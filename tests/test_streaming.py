@@ -10,8 +10,9 @@ from rackline.streaming.stateful import PRICE_OUT
 from tests.builders import money, rows, shop, ts
 
 
-def _feed(df, folder, cuts, column):
-    for i, (low, high) in enumerate(cuts):
+def _feed(df, folder, cuts, column, first=0):
+    """Write each cut as one file under ``folder``, named in arrival order."""
+    for i, (low, high) in enumerate(cuts, first):
         df.where(f"{column} between {low} and {high}").coalesce(1).write.parquet(f"{folder}/p{i:03d}")
 
 
@@ -25,17 +26,18 @@ def test_price_stream_uses_arrival_order(spark, scratch_dir):
             (2, 1, ts("2025-01-01 00:00:00"), money(90)),    # copy
             (3, 1, ts("2025-03-01 00:00:00"), money(90)),    # no change
             (4, 7, ts("2025-03-01 00:00:00"), money(1)),     # unknown product
+            (5, 1, ts("2024-12-01 00:00:00"), money(99)),    # after the restart
         ],
     )
     source, sink, ck = (os.path.join(scratch_dir, x) for x in ("src", "sink", "ck"))
     _feed(t["price_updates"], source, [(1, 1), (2, 2)], "seq")
     q = runner.start_price_history(runner.feed(spark, f"{source}/*", "price_updates", 1), t["products"], sink, ck)
     q.awaitTermination()
-    _feed(t["price_updates"], f"{source}/later", [(3, 4)], "seq")
+    _feed(t["price_updates"], source, [(3, 5)], "seq", first=2)
     q = runner.start_price_history(runner.feed(spark, f"{source}/*", "price_updates", 1), t["products"], sink, ck)
     q.awaitTermination()
     got = sorted((r[0], str(r[3]), str(r[4])) for r in runner.read_appended(spark, sink, PRICE_OUT).collect())
-    assert got == [(1, "100.00", "120.00"), (2, "120.00", "90.00")]
+    assert got == [(1, "100.00", "120.00"), (2, "120.00", "90.00"), (5, "90.00", "99.00")]
 
 
 def test_stock_stream_equals_in_order_admission(spark, scratch_dir):
@@ -43,14 +45,14 @@ def test_stock_stream_equals_in_order_admission(spark, scratch_dir):
     t = shop(
         spark,
         products=[(1, "A", "d", money(5), 1, 1, 1, 1), (2, "B", "d", money(5), 1, 1, 1, 1)],
-        inventory=[(1, 1, 12), (2, 2, 6)],
+        inventory=[(1, 1, 40), (2, 2, 9)],
         receipts=[(1, 1, None, ts("2025-01-01 00:00:00"))],
         receipt_lines=[(lid, 1, p, money(3), q, None) for lid, p, q in lines] + [(5, 1, 1, money(3), 3, None)],
     )
     source, sink, ck = (os.path.join(scratch_dir, x) for x in ("src", "sink", "ck"))
     _feed(t["receipt_lines"], source, [(1, 8), (9, 15)], "line_id")
     runner.start_stock_ledger(runner.feed(spark, f"{source}/*", "receipt_lines", 1), t, sink, ck).awaitTermination()
-    _feed(t["receipt_lines"], f"{source}/later", [(16, 29)], "line_id")
+    _feed(t["receipt_lines"], source, [(16, 29)], "line_id", first=2)
     runner.start_stock_ledger(runner.feed(spark, f"{source}/*", "receipt_lines", 1), t, sink, ck).awaitTermination()
     ledger = runner.read_appended(
         spark, f"{sink}/ledger",
@@ -59,6 +61,7 @@ def test_stock_stream_equals_in_order_admission(spark, scratch_dir):
     )
     want = stock.stock_ledger(t, ts("2026-01-01 00:00:00"))
     assert rows(ledger, ["stock_change_id"]) == rows(want, ["stock_change_id"])
+    assert ledger.where("stock_change_id >= 16").count() > 0
 
 
 def test_product_totals_stream_counts_each_line_once(spark, scratch_dir):
@@ -77,7 +80,7 @@ def test_product_totals_stream_counts_each_line_once(spark, scratch_dir):
     source, sink, ck = (os.path.join(scratch_dir, x) for x in ("src", "sink", "ck"))
     _feed(t["receipt_lines"], source, [(1, 10), (11, 18)], "line_id")
     runner.start_product_totals(runner.feed(spark, f"{source}/*", "receipt_lines", 1), t, sink, ck).awaitTermination()
-    _feed(t["receipt_lines"], f"{source}/later", [(19, 24)], "line_id")
+    _feed(t["receipt_lines"], source, [(19, 24)], "line_id", first=2)
     runner.start_product_totals(runner.feed(spark, f"{source}/*", "receipt_lines", 1), t, sink, ck).awaitTermination()
     got = rows(runner.read_totals(spark, sink, "product_id long, units_sold long, revenue decimal(22,2)", "product_id"), ["product_id"])
     want = [(r[0], r[5], r[6]) for r in rows(sales.product_sales(t), ["product_id"])]
