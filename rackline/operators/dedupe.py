@@ -22,6 +22,18 @@ def dedupe_receipt_lines(receipt_lines: DataFrame) -> DataFrame:
     return distinct_by_key(receipt_lines, "line_id")
 
 
+def lines_are_distinct(tables) -> bool:
+    """Whether ``tables`` declares its receipt lines distinct already (the
+    clean tables written by the loader do), so no dedupe shuffle is needed."""
+    return bool(getattr(tables, "lines_distinct", False))
+
+
+def distinct_lines(tables) -> DataFrame:
+    """The receipt lines of ``tables``, once per ``line_id``."""
+    lines = tables["receipt_lines"]
+    return lines if lines_are_distinct(tables) else dedupe_receipt_lines(lines)
+
+
 def dedupe_price_updates(price_updates: DataFrame) -> DataFrame:
     """One row per distinct ``seq``."""
     return distinct_by_key(price_updates, "seq")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rackline.functions.dates import ntz, sold_on_or_after
 from rackline.functions.money import line_amount
-from rackline.operators.dedupe import dedupe_receipt_lines
+from rackline.operators.dedupe import dedupe_receipt_lines, lines_are_distinct
 
 
 def line_amounts(receipt_lines: DataFrame) -> DataFrame:
@@ -36,14 +36,17 @@ def line_amounts(receipt_lines: DataFrame) -> DataFrame:
     )
 
 
-def valid_lines(receipt_lines: DataFrame) -> DataFrame:
+def valid_lines(receipt_lines: DataFrame, distinct: bool = False) -> DataFrame:
     """Distinct lines with quantity > 0 and unit_price > 0, repriced.
 
     The validity filter runs before the dedupe so it reaches the Parquet
-    scan; copies are identical, so filtering first changes nothing.
+    scan; copies are identical, so filtering first changes nothing.  With
+    ``distinct`` the lines are known to be distinct and are not shuffled.
     """
     kept = receipt_lines.where((F.col("quantity") > 0) & (F.col("unit_price") > 0))
-    return dedupe_receipt_lines(kept).withColumn("amount", line_amount())
+    if not distinct:
+        kept = dedupe_receipt_lines(kept)
+    return kept.withColumn("amount", line_amount())
 
 
 def receipts_in_window(
@@ -75,7 +78,7 @@ def trailing_window_lines(
     from rackline.functions.dates import month_cutoff
 
     cutoff = month_cutoff(as_of, months)
-    lines = valid_lines(tables["receipt_lines"]).select(
+    lines = valid_lines(tables["receipt_lines"], lines_are_distinct(tables)).select(
         "line_id", "receipt_id", "product_id", "quantity", "amount"
     )
     joined = lines_with_receipts(

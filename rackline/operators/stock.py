@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from rackline.functions.dates import ntz
 from rackline.functions.money import line_amount
-from rackline.operators.dedupe import dedupe_receipt_lines
+from rackline.operators.dedupe import distinct_lines
 from rackline.operators.joins import checked_broadcast
 from rackline.operators.latest import latest_per_key
 from rackline.operators.scan import ROWS_PER_CHUNK, Chunking, plan_chunks, prefix_aggregate
@@ -71,9 +71,7 @@ def _snapshot_status(stock, quantity, allow_sellout: bool):
 
 def line_stock_lookup(tables) -> DataFrame:
     """Every distinct line with the opening stock of its product (or null)."""
-    lines = dedupe_receipt_lines(tables["receipt_lines"]).select(
-        "line_id", "product_id", "quantity"
-    )
+    lines = distinct_lines(tables).select("line_id", "product_id", "quantity")
     stock = checked_broadcast(opening_stock(tables["inventory"]).select("product_id", "stock"))
     return lines.join(stock, "product_id", "left").select(
         "line_id", "product_id", "quantity", "stock"
@@ -100,7 +98,7 @@ def classified_lines(tables) -> DataFrame:
     A line is valid with a positive quantity and unit price whose receipt and
     product exist.
     """
-    lines = dedupe_receipt_lines(tables["receipt_lines"]).select(
+    lines = distinct_lines(tables).select(
         "line_id", "receipt_id", "product_id", "unit_price", "quantity"
     )
     receipts = tables["receipts"].select("receipt_id", F.lit(True).alias("_has_receipt"))

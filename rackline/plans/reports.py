@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from rackline.functions.dates import DEFAULT_AS_OF, month_cutoff
 from rackline.functions.labels import person_label
 from rackline.operators.catalog import ALL_DIMENSIONS, DIMENSIONS, with_labels
+from rackline.operators.dedupe import lines_are_distinct
 from rackline.operators.joins import checked_broadcast
 from rackline.operators.prices import latest_changes, price_change_log
 from rackline.operators.sales import lines_with_receipts, valid_lines
@@ -51,7 +52,7 @@ def window_lines(tables, as_of: datetime, months: int | None) -> DataFrame:
     reports over the same window can share one materialised copy of this,
     so the line table is deduplicated and shuffled once.
     """
-    lines = valid_lines(tables["receipt_lines"]).select(
+    lines = valid_lines(tables["receipt_lines"], lines_are_distinct(tables)).select(
         "receipt_id", "product_id", "quantity", "amount"
     )
     cutoff = None if months is None else month_cutoff(as_of, months)
@@ -75,7 +76,7 @@ def window_fact(
     products = checked_broadcast(matching_products(tables, dims, filters))
     if shared is not None:
         return shared.join(products, "product_id", "left_semi")
-    lines = valid_lines(tables["receipt_lines"]).select(
+    lines = valid_lines(tables["receipt_lines"], lines_are_distinct(tables)).select(
         "receipt_id", "product_id", "quantity", "amount"
     )
     lines = lines.join(products, "product_id", "left_semi")

@@ -74,10 +74,15 @@ class ShopTables:
     first use, so a job only pays for the tables it reads.
     """
 
-    def __init__(self, spark: SparkSession, root: str, validate: bool = True):
+    def __init__(
+        self, spark: SparkSession, root: str, validate: bool = True, lines_distinct: bool = False
+    ):
         self.spark = spark
         self.root = root
         self.validate = validate
+        # True for tables whose receipt lines are already one per line_id
+        # (the loader's clean output): jobs then skip the dedupe shuffle.
+        self.lines_distinct = lines_distinct
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:

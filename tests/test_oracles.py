@@ -21,3 +21,18 @@ def test_job_matches_reference_sql(spark, data_dir, name, scale):
     ordered = "LIMIT" in sql.upper().split("ORDER BY")[-1] if "ORDER BY" in sql.upper() else False
     assert len(got) == len(want)
     assert same_rows(got, want, ordered)
+
+
+def test_clean_tables_skip_the_dedupe_without_changing_results(spark, data_dir, scratch_dir):
+    from rackline.plans import reports, sales
+    from rackline.plans.ingest import clean_tables, ingest_shop_tables
+    from rackline.sources.tables import ShopTables
+
+    ingest_shop_tables(spark, os.path.join(data_dir, "sf0.01"), scratch_dir)
+    clean = clean_tables(spark, scratch_dir)
+    plain = ShopTables(spark, f"{scratch_dir}/clean")
+    assert clean.lines_distinct and not plain.lines_distinct
+    for job in (reports.top_customers, reports.top_products, sales.product_sales, sales.customer_units):
+        assert same_rows(rows_of(job(clean)), rows_of(job(plain)), ordered=False)
+    plan = reports.top_customers(clean)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Deduplicate" not in plan and "first(" not in plan
