@@ -23,7 +23,7 @@ from rackline.operators.sales import trailing_window_lines as _trailing_window_l
 from rackline.plans import feeds, reports, sales
 from rackline.session import scratch_path
 from rackline.sinks.export import export_csv, export_json_lines, read_json_lines, read_lines
-from rackline.sinks.tables import append, publish
+from rackline.sinks.tables import Publication, append, publish
 from rackline.sources.tables import ShopTables
 from rackline.sources.tables import scan_receipt_lines as _scan_receipt_lines
 
@@ -215,22 +215,17 @@ def admit_sales(spark: SparkSession, root: str, output: str | None = None,
     """In-order admission; publishes line outcomes, closing inventory and the
     SALE ledger together."""
     tables = _tables(spark, root)
-    outcomes = stock.admit_sales(tables)
-    target = _out(spark, output, "admission")
-    staged = f"{target}/_outcomes"
-    outcomes.write.mode("overwrite").parquet(staged)
-    outcomes = spark.read.parquet(staged)
-    version = publish(
-        {
-            "line_outcomes": outcomes,
-            "inventory": stock.closing_from_outcomes(tables["inventory"], outcomes).select(
-                "inventory_id", "product_id", "stock"
-            ),
-            "stock_history": stock.ledger_rows(outcomes, tables["movement_types"], as_of),
-        },
-        target,
+    publication = Publication(spark, _out(spark, output, "admission"))
+    outcomes = publication.write("line_outcomes", stock.admit_sales(tables))
+    publication.write(
+        "inventory",
+        stock.closing_from_outcomes(tables["inventory"], outcomes).select(
+            "inventory_id", "product_id", "stock"
+        ),
     )
-    return spark.read.parquet(f"{target}/{version}/line_outcomes")
+    publication.write("stock_history", stock.ledger_rows(outcomes, tables["movement_types"], as_of))
+    publication.commit()
+    return outcomes
 
 
 def stock_ledger(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:

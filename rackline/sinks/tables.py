@@ -42,18 +42,40 @@ def new_version() -> str:
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+class Publication:
+    """One new version of a set of tables, visible only after ``commit``.
+
+    ``write`` stores an output under the version and returns it read back,
+    so later outputs can be derived from it without recomputing it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.base = root.rstrip("/")
+        self.version = new_version()
+
+    def path(self, name: str) -> str:
+        return f"{self.base}/{self.version}/{name}"
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        df.write.mode("errorifexists").parquet(self.path(name))
+        return self.spark.read.parquet(self.path(name))
+
+    def commit(self) -> str:
+        pointer = self.spark.createDataFrame([(self.version,)], "version string")
+        pointer.coalesce(1).write.mode("overwrite").json(f"{self.base}/{POINTER}")
+        return self.version
+
+
 def publish(outputs: dict[str, DataFrame], root: str) -> str:
     """Write every output under a new version, then point ``_current`` at it."""
     if not outputs:
         raise ValueError("nothing to publish")
-    version = new_version()
     spark = next(iter(outputs.values())).sparkSession
-    base = root.rstrip("/")
+    publication = Publication(spark, root)
     for name, df in outputs.items():
-        df.write.mode("errorifexists").parquet(f"{base}/{version}/{name}")
-    pointer = spark.createDataFrame([(version,)], "version string")
-    pointer.coalesce(1).write.mode("overwrite").json(f"{base}/{POINTER}")
-    return version
+        publication.write(name, df)
+    return publication.commit()
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
