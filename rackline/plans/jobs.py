@@ -196,6 +196,12 @@ def latest_price_per_product(spark: SparkSession, root: str) -> DataFrame:
     return prices.latest_price_per_product(_tables(spark, root))
 
 
+def price_history_as_of(spark: SparkSession, root: str,
+                        when: datetime = datetime(2025, 7, 1)) -> DataFrame:
+    """Every product's list price at mid-2025 (or ``when``)."""
+    return prices.price_history_as_of(_tables(spark, root), when)
+
+
 def price_drift_by_product(spark: SparkSession, root: str) -> DataFrame:
     return prices.price_drift_by_product(_tables(spark, root))
 
