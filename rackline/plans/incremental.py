@@ -24,7 +24,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rackline.operators import stock as stock_ops
 from rackline.operators.dedupe import dedupe_price_updates, dedupe_receipt_lines
@@ -265,7 +264,3 @@ def closing_inventory_after_runs(spark: SparkSession, inventory: DataFrame, stat
         (F.col("inventory_id") == F.col("_used_id")) & F.col("_carried").isNotNull(), F.col("_carried")
     ).otherwise(F.col("stock"))
     return joined.select("inventory_id", "product_id", new_stock.cast("int").alias("stock"))
-
-
-def _empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    return spark.createDataFrame([], schema)

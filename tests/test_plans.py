@@ -3,7 +3,6 @@ ordered scans never run a window over a whole key."""
 
 from __future__ import annotations
 
-import os
 
 from rackline.operators.stock import classified_lines
 from rackline.operators.scan import prefix_aggregate
