@@ -156,7 +156,7 @@ def admission_breakpoints(
             F.min(F.struct("line_id", "_cum", "quantity", "start")).alias("_v")
         )
         # One row per product that refused a line: small, and cheap to
-        # recompute from the checkpointed scan.
+        # recompute from the written scan.
         points = first_bad.select(
             "product_id",
             F.lit(round_no).alias("round"),
