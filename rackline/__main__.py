@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"rackline-{args.job}").getOrCreate()
     result = known[args.job](spark, args.root)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.parquet(args.output)
     else:
         result.show(args.show, truncate=False)
     return 0

@@ -1,8 +1,10 @@
 """Incremental runs that resume from persisted state.
 
-Both jobs keep append-only logs under a state folder, one folder per run,
-and a run counts only once its ``_committed`` marker is written last; a run
-that dies half-way is invisible and is simply redone.
+Both jobs keep append-only logs under a state folder: every attempt at a
+run writes into its own fresh folder ``run=<n>/attempt-<id>``, and the run
+counts only once that attempt's ``_committed`` marker is written last.  An
+attempt that dies half-way is ignored and the run is simply redone in a new
+attempt folder; nothing is overwritten or deleted.
 
 Price history (``run_price_delivery``)
     State: the applied updates and a history log.  A delivery's updates that
@@ -22,6 +24,8 @@ Batch admission (``run_admission_batch``)
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,35 +54,47 @@ def _hadoop(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def committed_runs(spark: SparkSession, state_root: str) -> list[int]:
-    """Numbers of the runs whose commit marker exists, ascending."""
+def committed_runs(spark: SparkSession, state_root: str) -> list[tuple[int, str]]:
+    """``(run, attempt)`` of every committed run, ascending by run."""
     root, fs = _hadoop(spark, state_root)
     if not fs.exists(root):
         return []
+    jvm = spark.sparkContext._jvm
     runs = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith("run=") and fs.exists(
-            spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMITTED)
-        ):
-            runs.append(int(name[4:]))
+        if not name.startswith("run="):
+            continue
+        done = sorted(
+            attempt.getPath().getName()
+            for attempt in fs.listStatus(status.getPath())
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(attempt.getPath(), f"{COMMITTED}/_SUCCESS"))
+        )
+        if done:
+            runs.append((int(name[4:]), done[0]))
     return sorted(runs)
 
 
-def _run_dir(state_root: str, run: int) -> str:
-    return f"{state_root.rstrip('/')}/run={run:09d}"
+def _new_attempt(state_root: str, run: int) -> str:
+    return f"{state_root.rstrip('/')}/run={run:09d}/attempt-{uuid.uuid4().hex[:12]}"
+
+
+def _next_run(spark: SparkSession, state_root: str) -> int:
+    runs = committed_runs(spark, state_root)
+    return (runs[-1][0] + 1) if runs else 1
 
 
-def _commit(spark: SparkSession, state_root: str, run: int) -> None:
+def _commit(spark: SparkSession, attempt_dir: str, run: int) -> None:
     marker = spark.createDataFrame([(run,)], "run long")
-    marker.coalesce(1).write.mode("overwrite").json(f"{_run_dir(state_root, run)}/{COMMITTED}")
+    marker.coalesce(1).write.json(f"{attempt_dir}/{COMMITTED}")
 
 
 def _read_log(spark: SparkSession, state_root: str, name: str, schema: str) -> DataFrame:
     runs = committed_runs(spark, state_root)
     if not runs:
         return spark.createDataFrame([], schema)
-    paths = [f"{_run_dir(state_root, r)}/{name}" for r in runs]
+    base = state_root.rstrip("/")
+    paths = [f"{base}/run={run:09d}/{attempt}/{name}" for run, attempt in runs]
     return spark.read.schema(schema).parquet(*paths)
 
 
@@ -107,8 +123,7 @@ def run_price_delivery(
 ) -> int | None:
     """Apply one delivery of the price feed; returns the run number, or
     ``None`` when the delivery brought nothing new."""
-    runs = committed_runs(spark, state_root)
-    run = (runs[-1] + 1) if runs else 1
+    run = _next_run(spark, state_root)
     applied = applied_updates(spark, state_root)
     current = checked_broadcast(products.select("product_id", "current_price"))
 
@@ -118,8 +133,8 @@ def run_price_delivery(
         .join(applied.select("seq"), "seq", "left_anti")
         .select("seq", "product_id", "changed_at", "new_price")
     )
-    run_dir = _run_dir(state_root, run)
-    fresh.withColumn("run", F.lit(run).cast("long")).write.mode("overwrite").parquet(f"{run_dir}/applied")
+    run_dir = _new_attempt(state_root, run)
+    fresh.withColumn("run", F.lit(run).cast("long")).write.parquet(f"{run_dir}/applied")
     fresh = spark.read.parquet(f"{run_dir}/applied").drop("run")
     if fresh.isEmpty():
         return None
@@ -163,8 +178,8 @@ def run_price_delivery(
     log.withColumn("run", F.lit(run).cast("long")).select(
         "price_change_id", "product_id", "changed_at", "old_price", "new_price",
         F.col("price_delta").cast(MONEY).alias("price_delta"), "run", "deleted",
-    ).write.mode("overwrite").parquet(f"{run_dir}/history")
-    _commit(spark, state_root, run)
+    ).write.parquet(f"{run_dir}/history")
+    _commit(spark, run_dir, run)
     return run
 
 
@@ -203,8 +218,7 @@ def run_admission_batch(
     rows_per_chunk: int = ROWS_PER_CHUNK,
 ) -> int | None:
     """Admit one batch of receipt lines against the stock left by earlier runs."""
-    runs = committed_runs(spark, state_root)
-    run = (runs[-1] + 1) if runs else 1
+    run = _next_run(spark, state_root)
     done = last_line_done(spark, state_root)
     lines = dedupe_receipt_lines(batch)
     if done is not None:
@@ -219,8 +233,8 @@ def run_admission_batch(
     classified = classified.join(checked_broadcast(carried), "product_id", "left").withColumn(
         "start", F.coalesce(F.col("_carried"), F.col("start"))
     ).drop("_carried")
-    run_dir = _run_dir(state_root, run)
-    classified.write.mode("overwrite").parquet(f"{run_dir}/_classified")
+    run_dir = _new_attempt(state_root, run)
+    classified.write.parquet(f"{run_dir}/_classified")
     classified = spark.read.parquet(f"{run_dir}/_classified")
 
     candidates = classified.where(F.col("valid") & F.col("start").isNotNull())
@@ -235,19 +249,15 @@ def run_admission_batch(
         F.lit(None).cast("int").alias("stock_after"),
     )
     outcomes = admitted.select(*cols).unionByName(others.select(*cols))
-    outcomes.withColumn("run", F.lit(run).cast("long")).write.mode("overwrite").parquet(
-        f"{run_dir}/outcomes"
-    )
+    outcomes.withColumn("run", F.lit(run).cast("long")).write.parquet(f"{run_dir}/outcomes")
     outcomes = spark.read.parquet(f"{run_dir}/outcomes")
     closing = latest_per_key(
         outcomes.where(F.col("stock_after").isNotNull()), ["product_id"], ["line_id"], ["stock_after"]
     ).select("product_id", F.col("stock_after").alias("stock"))
-    closing.withColumn("run", F.lit(run).cast("long")).write.mode("overwrite").parquet(f"{run_dir}/stock")
+    closing.withColumn("run", F.lit(run).cast("long")).write.parquet(f"{run_dir}/stock")
     progress = outcomes.agg(F.max("line_id").alias("last_line_id"))
-    progress.withColumn("run", F.lit(run).cast("long")).write.mode("overwrite").parquet(
-        f"{run_dir}/progress"
-    )
-    _commit(spark, state_root, run)
+    progress.withColumn("run", F.lit(run).cast("long")).write.parquet(f"{run_dir}/progress")
+    _commit(spark, run_dir, run)
     return run
 
 

@@ -269,7 +269,7 @@ def post_sales_batch(spark: SparkSession, root: str, output: str | None = None,
     tables = _tables(spark, root)
     violations = stock.batch_violations(tables)
     target = _out(spark, output, "batch_posting")
-    violations.write.mode("overwrite").parquet(f"{target}/_violations")
+    violations.write.parquet(f"{target}/_violations")
     violations = spark.read.parquet(f"{target}/_violations")
     if violations.isEmpty():
         priced, closing, ledger = stock.batch_postings(tables, as_of)
@@ -310,7 +310,7 @@ def audit_all(spark: SparkSession, root: str, output: str | None = None) -> Data
     """Every violation, written as the violation table."""
     found = quality.audit_all(_tables(spark, root))
     target = _out(spark, output, "violations")
-    found.write.mode("overwrite").parquet(target)
+    found.write.parquet(target)
     return spark.read.parquet(target)
 
 

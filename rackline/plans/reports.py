@@ -342,7 +342,7 @@ def dashboard_refresh(
         if output_dir is None:
             return rows
         path = f"{output_dir.rstrip('/')}/{name}"
-        rows.write.mode("overwrite").parquet(path)
+        rows.write.parquet(path)
         return rows.sparkSession.read.parquet(path)
 
     # The five reports are independent jobs; writing them side by side lets

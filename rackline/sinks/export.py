@@ -31,7 +31,9 @@ def export_csv(report: DataFrame, out_dir: str, title: str, as_of: datetime) ->
 
     Fields holding a comma, quote or line break are quoted, inner quotes
     doubled; spaces are kept; null is an empty field.  An empty report writes
-    nothing and returns ``None``; otherwise the file's path is returned.
+    nothing and returns ``None``; otherwise the file's path is returned.  An
+    existing file of the same name is an error, never replaced.  Only the
+    staging folder this call creates is removed.
     """
     if report.isEmpty():
         return None
@@ -55,7 +57,7 @@ def export_csv(report: DataFrame, out_dir: str, title: str, as_of: datetime) ->
     target = f"{base}/{export_file_name(title, as_of)}"
     target_path, _ = _hadoop_path(spark, target)
     if fs.exists(target_path):
-        fs.delete(target_path, False)
+        raise FileExistsError(f"{target} already exists")
     if not fs.rename(parts[0], target_path):
         raise RuntimeError(f"could not move the export to {target}")
     fs.delete(stage_path, True)
@@ -73,7 +75,7 @@ def read_lines(spark, path: str) -> DataFrame:
 
 def export_json_lines(report: DataFrame, out_dir: str) -> None:
     """Write ``report`` as JSON Lines; numbers stay numbers, nulls stay null."""
-    report.write.mode("overwrite").option("ignoreNullFields", False).json(out_dir)
+    report.write.option("ignoreNullFields", False).json(out_dir)
 
 
 def read_json_lines(spark, out_dir: str, like: DataFrame) -> DataFrame:

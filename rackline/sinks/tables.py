@@ -2,9 +2,10 @@
 
 Plain Parquet has no transactions, so a job that must change several
 tables together writes every output under a fresh version folder and only
-then moves the ``_current`` pointer (a one-row table) to that version.
-Readers resolve the pointer first, so they see either the old or the new
-set of tables, never a mix.  A failed job leaves an unreferenced folder.
+then adds a commit marker for that version under ``_commits``.  Readers take
+the newest committed version, so they see either the old or the new set of
+tables, never a mix.  Nothing is overwritten or deleted: a failed job leaves
+an uncommitted folder that readers ignore.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-POINTER = "_current"
+COMMITS = "_commits"
 
 
 def cast_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
@@ -62,13 +63,13 @@ class Publication:
         return self.spark.read.parquet(self.path(name))
 
     def commit(self) -> str:
-        pointer = self.spark.createDataFrame([(self.version,)], "version string")
-        pointer.coalesce(1).write.mode("overwrite").json(f"{self.base}/{POINTER}")
+        marker = self.spark.createDataFrame([(self.version,)], "version string")
+        marker.coalesce(1).write.json(f"{self.base}/{COMMITS}/{self.version}")
         return self.version
 
 
 def publish(outputs: dict[str, DataFrame], root: str) -> str:
-    """Write every output under a new version, then point ``_current`` at it."""
+    """Write every output under a new version, then commit that version."""
     if not outputs:
         raise ValueError("nothing to publish")
     spark = next(iter(outputs.values())).sparkSession
@@ -78,13 +79,30 @@ def publish(outputs: dict[str, DataFrame], root: str) -> str:
     return publication.commit()
 
 
+def _hadoop(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def completed_children(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the sub-folders of ``folder`` whose Spark write completed
+    (they hold a ``_SUCCESS`` marker), sorted."""
+    root, fs = _hadoop(spark, folder)
+    if not fs.exists(root):
+        return []
+    jvm = spark.sparkContext._jvm
+    names = []
+    for status in fs.listStatus(root):
+        if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            names.append(status.getPath().getName())
+    return sorted(names)
+
+
 def current_version(spark: SparkSession, root: str) -> str | None:
-    base = root.rstrip("/")
-    try:
-        row = spark.read.schema("version string").json(f"{base}/{POINTER}").first()
-    except Exception:
-        return None
-    return None if row is None else row["version"]
+    """The newest committed version under ``root``."""
+    committed = completed_children(spark, f"{root.rstrip('/')}/{COMMITS}")
+    return committed[-1] if committed else None
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
