@@ -101,7 +101,9 @@ def classified_lines(tables) -> DataFrame:
     lines = distinct_lines(tables).select(
         "line_id", "receipt_id", "product_id", "unit_price", "quantity"
     )
-    receipts = tables["receipts"].select("receipt_id", F.lit(True).alias("_has_receipt"))
+    receipts = checked_broadcast(
+        tables["receipts"].select("receipt_id", F.lit(True).alias("_has_receipt"))
+    )
     products = checked_broadcast(
         tables["products"].select("product_id", F.lit(True).alias("_has_product"))
     )
