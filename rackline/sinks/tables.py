@@ -24,8 +24,12 @@ def cast_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
     """Select the schema's columns, by name, cast to the declared types.
 
     With ANSI mode a value that does not fit raises instead of becoming null.
+    Source metadata (such as a JDBC column's scale) is dropped, so the result
+    carries exactly the declared schema.
     """
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name, metadata={}) for f in schema.fields]
+    )
 
 
 def append(df: DataFrame, path: str) -> None:
