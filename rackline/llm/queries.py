@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rackline.llm import bpe_codec, token_counts as counts
+from rackline.llm import bpe_codec, toxicity, token_counts as counts
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -32,3 +32,8 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
 def encode_and_decode(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     return bpe_codec.round_trip(_table(spark, root, "documents"), tokenizer_path())
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document; a third of the labelled ones is kept from training."""
+    return toxicity.score_documents(_table(spark, root, "documents"), _table(spark, root, "labels"))
