@@ -10,7 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rackline.llm import bpe_codec, toxicity, token_counts as counts
+from rackline.llm import bpe_codec, simhash, toxicity
+from rackline.llm import token_counts as counts
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -37,3 +38,8 @@ def encode_and_decode(spark: SparkSession, root: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document; a third of the labelled ones is kept from training."""
     return toxicity.score_documents(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose SimHash over three-word runs differs in at most three bits."""
+    return simhash.near_duplicates(_table(spark, root, "documents"), words=3, distance=3)
