@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rackline.llm import bpe_codec, simhash, toxicity
+from rackline.llm import bpe_codec, page_text, simhash, toxicity
 from rackline.llm import token_counts as counts
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -43,3 +43,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose SimHash over three-word runs differs in at most three bits."""
     return simhash.near_duplicates(_table(spark, root, "documents"), words=3, distance=3)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extract_text(_table(spark, root, "pages"))
