@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rackline.llm import bpe_codec, page_text, simhash, toxicity
+from rackline.llm import bpe_codec, line_quality, page_text, simhash, toxicity
 from rackline.llm import token_counts as counts
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -48,3 +48,8 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     return page_text.extract_text(_table(spark, root, "pages"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Repetition in every document, and whether enough is left without its source's boilerplate."""
+    return line_quality.judge_quality(_table(spark, root, "documents"))
