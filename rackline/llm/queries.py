@@ -10,8 +10,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rackline.llm import bpe_codec, line_quality, page_text, simhash, toxicity
+from rackline.llm import bpe_codec, line_quality, page_text, simhash, toxicity, warc
 from rackline.llm import token_counts as counts
+from rackline.session import scratch_path
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -53,3 +54,10 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Repetition in every document, and whether enough is left without its source's boilerplate."""
     return line_quality.judge_quality(_table(spark, root, "documents"))
+
+
+def page_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Every page written to web archives, equal payloads once, and what the archives then say of it."""
+    path = scratch_path(spark, "archive")
+    warc.archive_pages(_table(spark, root, "pages"), path)
+    return warc.archived_pages(spark, path)
