@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rackline.llm import bpe_codec, line_quality, page_text, simhash, toxicity, warc
+from rackline.llm import bpe_codec, line_quality, mixing, page_text, perspectives, simhash, toxicity, warc
 from rackline.llm import token_counts as counts
 from rackline.session import scratch_path
 
@@ -61,3 +61,13 @@ def page_archive(spark: SparkSession, root: str) -> DataFrame:
     path = scratch_path(spark, "archive")
     warc.archive_pages(_table(spark, root, "pages"), path)
     return warc.archived_pages(spark, path)
+
+
+def source_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """The place of every document in a mixture that draws evenly on all sources."""
+    return mixing.mix_sources(_table(spark, root, "documents"), block_size=100_000)
+
+
+def chat_perspectives(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation rendered from each speaker's point of view."""
+    return perspectives.rotate_perspectives(_table(spark, root, "conversations"))

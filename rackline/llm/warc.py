@@ -144,7 +144,7 @@ class WarcReader(DataSourceReader):
             listed = store.get_file_info(fs.FileSelector(root, recursive=True))
             found = [(x.path, x.size) for x in listed if x.is_file and x.path.endswith((".warc", ".warc.gz"))]
         groups: list[list[str]] = []
-        room = 0
+        room = -1
         for path, size in sorted(found):
             if size > room:
                 groups.append([])
