@@ -88,6 +88,18 @@ SCHEMAS: dict[str, StructType] = {
 
 SHOP_TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
+# Tables beside the shop's own twelve: the tills behind the receipts, and how
+# to reach customers.
+SCHEMAS |= {
+    "receipt_tills": _struct(("receipt_id", LongType()), ("till_id", LongType()), ("channel", StringType())),
+    "customer_contacts": _struct(
+        ("contact_id", LongType()),
+        ("customer_id", LongType()),
+        ("kind", StringType()),
+        ("contact", StringType()),
+    ),
+}
+
 # The five label tables: (table, id column, label column).
 LABEL_TABLES: dict[str, tuple[str, str]] = {
     "brands": ("brand_id", "brand"),

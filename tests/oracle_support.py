@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import duckdb
 
-from rackline.schemas import SHOP_TABLES
+from rackline.schemas import SCHEMAS
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for table in SHOP_TABLES:
+    for table in SCHEMAS:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{root}/{table}.parquet')")
     return con
 
