@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def balanced_bounds(df: DataFrame, column: str, buckets: int) -> list[int]:
+def balanced_bounds(df: DataFrame, column: str | Column, buckets: int) -> list[int]:
     """Increasing lower bounds that cut the column's values into at most ``buckets`` parts.
 
     The bounds are quantiles of the rows, not of the range, so an outlying

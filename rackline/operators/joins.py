@@ -18,14 +18,30 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-# Row counts already taken in this session, by application and plan hash, so
-# a dimension used by several jobs is counted once.
-_COUNTED: dict[tuple[str, int], int] = {}
+# Row counts already taken in this session, by application, plan and the state
+# of the files that it reads, so a dimension used by several jobs is counted once.
+_COUNTED: dict[tuple, int] = {}
+# Tables of more files are counted each time.
+MAX_FILES = 200
+
+
+def _files_read(df: DataFrame) -> tuple | None:
+    """Path, size and modification time of every file behind ``df``; None if it has none, or too many to look at."""
+    paths = df.inputFiles()
+    if not 0 < len(paths) <= MAX_FILES:
+        return None
+    context = df.sparkSession.sparkContext
+    hadoop = [context._jvm.org.apache.hadoop.fs.Path(p) for p in sorted(paths)]
+    store = hadoop[0].getFileSystem(context._jsc.hadoopConfiguration())
+    return tuple((p.toString(), s.getLen(), s.getModificationTime()) for p in hadoop for s in [store.getFileStatus(p)])
 
 
 def bounded_count(df: DataFrame) -> int:
-    """Exact row count of ``df``, remembered for identical plans in the session."""
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
+    """Exact row count of ``df``, remembered for as long as its files stay as they are."""
+    files = _files_read(df)
+    if files is None:
+        return df.count()
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), files)
     if key not in _COUNTED:
         _COUNTED[key] = df.count()
     return _COUNTED[key]

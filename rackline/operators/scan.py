@@ -3,8 +3,8 @@
 A window partitioned by a key sends all of that key's rows to one task.  When
 one product carries a third of all sale lines, that task carries a third of
 the job.  These scans instead cut the ordering axis into chunks of about
-``rows_per_chunk`` rows (from the global row count and the range of an
-ordinal that grows with the sort order) and work in two levels:
+``rows_per_chunk`` rows (by quantiles of an ordinal that grows with the sort
+order) and work in two levels:
 
 1. within each (key, chunk) a normal window computes the local result;
 2. one summary row per (key, chunk) is aggregated with a map-side combine,
@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rackline.functions.buckets import balanced_bounds, bucket_of
+
 # Default chunk size in rows.  Each (key, chunk) window group, and so each
 # task's share of a hot key, stays near this size.
 ROWS_PER_CHUNK = 2_000_000
@@ -50,29 +52,25 @@ def seconds_ordinal(ts: str) -> Column:
 
 @dataclass(frozen=True)
 class Chunking:
-    """How to cut an ordering axis into chunks: ``floor((ordinal - low) / width)``."""
+    """How to cut an ordering axis into chunks: the lower bounds of all but the first."""
 
-    low: int
-    width: int
+    bounds: tuple[int, ...] = ()
 
     def column(self, ordinal: Column) -> Column:
-        return F.floor((ordinal - F.lit(self.low)) / F.lit(self.width)).cast("long")
+        return bucket_of(ordinal, list(self.bounds))
 
 
 def plan_chunks(df: DataFrame, ordinal: Column, rows_per_chunk: int = ROWS_PER_CHUNK) -> Chunking:
-    """Pick chunk boundaries from the row count and the ordinal's range.
+    """Pick chunk boundaries so that chunks hold about ``rows_per_chunk`` rows.
 
-    One small aggregate job; only three numbers reach the driver.
+    Boundaries are quantiles of the rows, so neither an outlying id nor a time
+    of dense activity makes a chunk larger.  Only the count and the boundaries
+    reach the driver.
     """
-    row = df.agg(
-        F.min(ordinal).alias("lo"), F.max(ordinal).alias("hi"), F.count(F.lit(1)).alias("n")
-    ).first()
-    lo, hi, n = row["lo"], row["hi"], row["n"]
-    if n == 0 or lo is None:
-        return Chunking(0, 1)
-    chunks = max(1, math.ceil(n / max(1, rows_per_chunk)))
-    width = max(1, math.ceil((hi - lo + 1) / chunks))
-    return Chunking(int(lo), int(width))
+    chunks = math.ceil(df.count() / max(1, rows_per_chunk))
+    if chunks <= 1:
+        return Chunking()
+    return Chunking(tuple(balanced_bounds(df, ordinal, chunks)))
 
 
 def _with_chunk(
@@ -83,6 +81,14 @@ def _with_chunk(
     return df.withColumn(_CHUNK, chunking.column(ordinal))
 
 
+def _inherit(local: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
+    """Add a summary's columns to the rows of its key and chunk; null keys match each other."""
+    named = summary.withColumnsRenamed({c: f"_of{c}" for c in [*keys, _CHUNK]})
+    same = [F.col(c).eqNullSafe(F.col(f"_of{c}")) for c in keys]
+    joined = local.join(named, [F.col(_CHUNK) == F.col(f"_of{_CHUNK}"), *same])
+    return joined.drop(*(f"_of{c}" for c in [*keys, _CHUNK]))
+
+
 def prefix_aggregate(
     df: DataFrame,
     keys: list[str],
@@ -101,7 +107,7 @@ def prefix_aggregate(
     ``inclusive`` includes the current row.  An exclusive running sum with no
     earlier rows is 0; an exclusive running max with none is null.
     ``ordinal`` must never decrease along ``order``; it defaults to the first
-    ordering column.  A ``chunking`` planned on a superset of the rows (same
+    ordering column, and nulls come first.  A ``chunking`` planned on a superset of the rows (same
     ordinal) may be passed to skip planning.
     """
     if how not in ("sum", "max"):
@@ -124,7 +130,7 @@ def prefix_aggregate(
     )
     before = totals.select(*keys, _CHUNK, agg(F.col("_scan_total")).over(before_w).alias("_scan_prior"))
 
-    joined = local.join(before, [*keys, _CHUNK])
+    joined = _inherit(local, before, keys)
     if how == "sum":
         combined = F.coalesce(F.col("_scan_local"), F.lit(0)) + F.coalesce(F.col("_scan_prior"), F.lit(0))
     else:
@@ -161,7 +167,7 @@ def previous_row(
     carried = last.select(
         *keys, _CHUNK, F.lag(F.col("_scan_last._v")).over(carry_w).alias("_scan_prev_chunk")
     )
-    joined = local.join(carried, [*keys, _CHUNK])
+    joined = _inherit(local, carried, keys)
     return joined.withColumn(
         out, F.coalesce(F.col("_scan_prev_local"), F.col("_scan_prev_chunk"))
     ).drop("_scan_prev_local", "_scan_prev_chunk", _CHUNK)

@@ -3,7 +3,9 @@
 A weighted Misra-Gries summary keeps at most ``k`` counters.  Each Arrow
 batch of a partition is summed per key and merged into the partition's
 summary; whenever it holds more than ``k`` keys, the ``(k+1)``-th largest
-count is subtracted from every counter and non-positive ones are dropped.
+count is subtracted from the ``k`` largest counters, and the others are
+dropped.  Keys that tie with the cut stay, with an estimate of zero, as long
+as there is room.
 Every estimate is then an undercount by at most ``W / (k+1)``, ``W`` being
 the partition's total weight.  Summing the partitions' summaries (at most
 ``k`` rows each, so the merge is small whatever the data size) keeps each
@@ -31,9 +33,8 @@ def counters_for(error: float) -> int:
 def _reduce(summary: pd.Series, k: int) -> pd.Series:
     if len(summary) <= k:
         return summary
-    cut = summary.nlargest(k + 1).iloc[-1]
-    reduced = summary - cut
-    return reduced[reduced > 0]
+    largest = summary.nlargest(k + 1)
+    return largest.iloc[:k] - largest.iloc[k]
 
 
 def _summarise(k: int):

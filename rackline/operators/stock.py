@@ -34,7 +34,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rackline.functions.dates import ntz
@@ -96,7 +96,7 @@ def classified_lines(tables) -> DataFrame:
     Columns: line_id, receipt_id, product_id, unit_price, quantity, valid,
     start (opening stock of the product, null without an inventory row).
     A line is valid with a positive quantity and unit price whose receipt and
-    product exist.
+    product exist; one with a null quantity or price is not.
     """
     lines = distinct_lines(tables).select(
         "line_id", "receipt_id", "product_id", "unit_price", "quantity"
@@ -115,18 +115,18 @@ def classified_lines(tables) -> DataFrame:
         .join(stock, "product_id", "left")
         .join(receipts, "receipt_id", "left")
     )
-    valid = (
-        (F.col("quantity") > 0)
-        & (F.col("unit_price") > 0)
-        & F.col("_has_receipt").isNotNull()
-        & F.col("_has_product").isNotNull()
-    )
     return joined.select(
         "line_id", "receipt_id", "product_id", "unit_price", "quantity",
-        valid.alias("valid"), "start",
+        is_valid_line().alias("valid"), "start",
     )
 
 
+def is_valid_line() -> Column:
+    """True for a positive quantity and price of a known receipt and product, false for anything else."""
+    positive = (F.col("quantity") > 0) & (F.col("unit_price") > 0)
+    return F.coalesce(positive, F.lit(False)) & F.col("_has_receipt").isNotNull() & F.col("_has_product").isNotNull()
+
+
 def admission_breakpoints(
     candidates: DataFrame,
     allow_sellout: bool = False,
@@ -197,29 +197,22 @@ def _accepted_by_breakpoints(allow_sellout: bool):
     return F.when(bp.isNull(), F.lit(True)).otherwise((~is_break) & ((passed == 0) | fits))
 
 
-def _tail_candidates(scanned: DataFrame, points: DataFrame, allow_sellout: bool) -> DataFrame:
+def _tail_candidates(tail: DataFrame, allow_sellout: bool, chunking: Chunking) -> DataFrame:
     """Lines after each product's first refusal that could still be accepted.
 
     With stock ``r`` left at the first refusal, stock never exceeds ``r``
     again, so of the later lines of quantity ``q`` only the first
     ``(r - 1) // q`` (``r // q`` with sellout) can be accepted: each one
     accepted takes ``q`` and the next one of that quantity is refused once
-    stock is down to ``q``.  The row number per (product, quantity) is cut at
-    a constant first, which Spark applies inside each task before the
-    shuffle, so a hot product's tail never travels whole.
+    stock is down to ``q``.  Lines are counted in chunks, so a hot product's
+    tail never meets in one task.
     """
-    points = checked_broadcast(points)
-    top = points.agg(F.max("r").alias("r")).first()["r"]
-    if top is None:
-        return scanned.limit(0).select("product_id", "line_id", "quantity", F.col("start"))
     room = F.col("r") if allow_sellout else F.col("r") - 1
-    fits = (F.col("quantity") <= F.col("r")) if allow_sellout else (F.col("quantity") < F.col("r"))
-    tail = scanned.join(points, "product_id").where((F.col("line_id") > F.col("k")) & fits)
-    rank = F.row_number().over(Window.partitionBy("product_id", "quantity").orderBy("line_id"))
-    cap = int(top) if allow_sellout else max(int(top) - 1, 0)
-    ranked = tail.withColumn("_rank", rank).where(F.col("_rank") <= F.lit(cap))
-    kept = ranked.where(F.col("_rank") <= F.floor(room / F.col("quantity")))
-    return kept.select("product_id", "line_id", "quantity", F.col("r").alias("start"))
+    fitting = tail.where(F.col("quantity") <= room).select(
+        "product_id", "line_id", "quantity", "r", F.lit(1).cast("long").alias("_one"))
+    ranked = prefix_aggregate(fitting, ["product_id", "quantity"], ["line_id"], "_one", "_rank", chunking=chunking)
+    return ranked.where(F.col("_rank") <= F.floor(room / F.col("quantity"))).select(
+        "product_id", "line_id", "quantity", F.col("r").alias("start"))
 
 
 def admit_candidates(
@@ -231,9 +224,9 @@ def admit_candidates(
     other columns, which are kept.  Adds status, stock_before, stock_after.
 
     One running sum over every line settles everything up to each product's
-    first refusal; the few later lines that could still be accepted are
-    folded in rounds on their own, and a last running sum of accepted
-    quantities gives the stock each line saw.
+    first refusal, the stock that those lines saw included.  The few later
+    lines that could still be accepted are folded in rounds on their own, and
+    a running sum over the later lines alone gives the stock they saw.
     """
     chunking = plan_chunks(candidates, F.col("line_id"), rows_per_chunk)
     scanned = prefix_aggregate(
@@ -243,50 +236,40 @@ def admit_candidates(
     scanned = cut_lineage(
         scanned.withColumn("_ok", (left >= 0) if allow_sellout else (left > 0)), "admission"
     )
-    first_bad = scanned.where(~F.col("_ok")).groupBy("product_id").agg(
-        F.min(F.struct("line_id", "_cum", "quantity", "start")).alias("_v")
-    )
+    first_bad = scanned.where(~F.col("_ok")).groupBy("product_id").agg(F.min("line_id").alias("k"))
     points = cut_lineage(
-        first_bad.select(
-            "product_id",
-            F.col("_v.line_id").alias("k"),
-            (F.col("_v.start") - F.col("_v._cum") + F.col("_v.quantity")).alias("r"),
-        ),
+        scanned.join(checked_broadcast(first_bad), "product_id").where(F.col("line_id") == F.col("k"))
+        .select("product_id", "k", (left + F.col("quantity")).alias("r")),
         "admission_points",
     )
-    tail = cut_lineage(_tail_candidates(scanned, points, allow_sellout), "admission_tail")
-    late = tail.limit(0).select("line_id", F.lit(True).alias("_late"))
-    if not tail.isEmpty():
-        breakpoints = admission_breakpoints(tail, allow_sellout, rows_per_chunk, chunking)
-        judged = tail.join(checked_broadcast(breakpoints), "product_id", "left")
+    split = scanned.join(checked_broadcast(points), "product_id", "left")
+    is_late = F.coalesce(F.col("line_id") > F.col("k"), F.lit(False))
+    head = split.where(~is_late).withColumn("_accepted", F.col("_ok")).withColumn("_before", left + F.col("quantity"))
+    tail = split.where(is_late)
+
+    hopeful = cut_lineage(_tail_candidates(tail, allow_sellout, chunking), "admission_tail")
+    late = hopeful.limit(0).select("line_id", F.lit(True).alias("_late"))
+    if not hopeful.isEmpty():
+        breakpoints = admission_breakpoints(hopeful, allow_sellout, rows_per_chunk)
+        judged = hopeful.join(checked_broadcast(breakpoints), "product_id", "left")
         late = cut_lineage(
             judged.where(_accepted_by_breakpoints(allow_sellout)).select(
                 "line_id", F.lit(True).alias("_late")
             ),
             "admission_late",
         )
-    qty = F.col("quantity")
-    flagged = scanned.join(checked_broadcast(late), "line_id", "left").withColumn(
-        "_accepted", F.col("_ok") | F.col("_late").isNotNull()
-    )
-    flagged = flagged.withColumn("_used", F.when(F.col("_accepted"), qty).otherwise(F.lit(0)))
-    summed = prefix_aggregate(
-        flagged, ["product_id"], ["line_id"], "_used", "_used_before",
-        inclusive=False, chunking=chunking,
-    )
-    before = (F.col("start") - F.col("_used_before")).cast("int")
-    status = (
-        F.when(F.col("_accepted"), F.lit(ACCEPTED))
-        .when(before == 0, F.lit(ZERO_STOCK))
-        .otherwise(F.lit(INSUFFICIENT))
-    )
-    after = F.when(F.col("_accepted"), before - qty).otherwise(before).cast("int")
-    return (
-        summed.withColumn("status", status)
-        .withColumn("stock_before", before)
-        .withColumn("stock_after", after)
-        .drop("_accepted", "_used", "_used_before", "_cum", "_ok", "_late")
-    )
+    tail = tail.join(checked_broadcast(late), "line_id", "left").withColumn("_accepted", F.col("_late").isNotNull())
+    tail = prefix_aggregate(
+        tail.withColumn("_used", F.when(F.col("_accepted"), F.col("quantity")).otherwise(F.lit(0))),
+        ["product_id"], ["line_id"], "_used", "_used_before", inclusive=False, chunking=chunking,
+    ).withColumn("_before", F.col("r") - F.col("_used_before"))
+
+    own = [*candidates.columns, "_accepted", F.col("_before").cast("int").alias("stock_before")]
+    accepted, before = F.col("_accepted"), F.col("stock_before")
+    return head.select(*own).unionByName(tail.select(*own)).withColumns({
+        "status": F.when(accepted, F.lit(ACCEPTED)).when(before == 0, F.lit(ZERO_STOCK)).otherwise(F.lit(INSUFFICIENT)),
+        "stock_after": F.when(accepted, before - F.col("quantity")).otherwise(before).cast("int"),
+    }).drop("_accepted")
 
 
 def admit_sales(

@@ -30,10 +30,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackline.operators import stock as stock_ops
-from rackline.operators.dedupe import dedupe_price_updates, dedupe_receipt_lines
+from rackline.operators.dedupe import dedupe_receipt_lines
 from rackline.operators.joins import checked_broadcast
 from rackline.operators.latest import latest_per_key
-from rackline.operators.prices import HISTORY_COLUMNS, history_rows
+from rackline.operators.prices import HISTORY_COLUMNS, history_rows, usable_updates
 from rackline.operators.scan import ROWS_PER_CHUNK, previous_row, seconds_ordinal
 from rackline.schemas import MONEY
 
@@ -128,7 +128,7 @@ def run_price_delivery(
     current = checked_broadcast(products.select("product_id", "current_price"))
 
     fresh = (
-        dedupe_price_updates(delivery)
+        usable_updates(delivery)
         .join(current.select("product_id"), "product_id", "left_semi")
         .join(applied.select("seq"), "seq", "left_anti")
         .select("seq", "product_id", "changed_at", "new_price")

@@ -1,9 +1,9 @@
 """Runnable jobs: one function per named job, taking ``(spark, root)``.
 
 ``root`` is the folder holding the shop tables (``<root>/<table>.parquet``).
-Each job uses default parameters; the underlying functions in
-``rackline.plans`` and ``rackline.operators`` take every parameter for
-other uses.  Jobs that also write tables put them under ``output`` or, when
+The reports take their filters by name (``months``, ``category``, ``brand``,
+``gender``, ``age_range``, floors and ``n``, see ``rackline.plans.reports``),
+and the stock jobs take ``allow_sellout``.  Jobs that also write tables put them under ``output`` or, when
 none is given, under a fresh folder in the cluster's shared checkpoint
 directory (``spark.checkpoint.dir``).
 """
@@ -20,10 +20,10 @@ from rackline.operators import catalog, prices, quality, stock
 from rackline.operators.dedupe import dedupe_receipt_lines as _dedupe_lines
 from rackline.operators.sales import line_amounts as _line_amounts
 from rackline.operators.sales import trailing_window_lines as _trailing_window_lines
-from rackline.plans import feeds, reports, sales
+from rackline.plans import feeds, insights, reports, sales
 from rackline.session import scratch_path
 from rackline.sinks.export import export_csv, export_json_lines, read_json_lines, read_lines
-from rackline.sinks.tables import Publication, append, publish
+from rackline.sinks.tables import Publication, append_new, new_version, publish
 from rackline.sources.tables import ShopTables
 from rackline.sources.tables import scan_receipt_lines as _scan_receipt_lines
 
@@ -38,29 +38,31 @@ def _out(spark: SparkSession, output: str | None, name: str) -> str:
 
 # Reports -------------------------------------------------------------------
 
-def top_customers(spark: SparkSession, root: str) -> DataFrame:
+def top_customers(spark: SparkSession, root: str, **filters) -> DataFrame:
     """Top 10 customers by spend over the last 12 months."""
-    return reports.top_customers(_tables(spark, root))
+    return reports.top_customers(_tables(spark, root), **filters)
 
 
-def top_products(spark: SparkSession, root: str) -> DataFrame:
+def top_products(spark: SparkSession, root: str, **filters) -> DataFrame:
     """Top 10 products by revenue over the last 12 months."""
-    return reports.top_products(_tables(spark, root))
+    return reports.top_products(_tables(spark, root), **filters)
 
 
-def top_inventory(spark: SparkSession, root: str) -> DataFrame:
+def top_inventory(spark: SparkSession, root: str, **filters) -> DataFrame:
     """Top 10 products by stock on hand."""
-    return reports.top_inventory(_tables(spark, root))
+    return reports.top_inventory(_tables(spark, root), **filters)
 
 
-def frequent_customers(spark: SparkSession, root: str) -> DataFrame:
+def frequent_customers(spark: SparkSession, root: str, **filters) -> DataFrame:
     """Top 10 customers by units bought over the last 12 months."""
-    return reports.frequent_customers(_tables(spark, root))
+    return reports.frequent_customers(_tables(spark, root), **filters)
 
 
-def latest_price_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Top 20 products by their newest signed price change."""
-    return reports.latest_price_changes(_tables(spark, root))
+def latest_price_changes(spark: SparkSession, root: str, history: str | None = None, **filters) -> DataFrame:
+    """Top 20 products by their newest signed price change, from the feed or
+    from the history table that ``price_change_log`` keeps at ``history``."""
+    stored = None if history is None else spark.read.parquet(history)
+    return reports.latest_price_changes(_tables(spark, root), history=stored, **filters)
 
 
 def list_categories(spark: SparkSession, root: str) -> DataFrame:
@@ -92,10 +94,9 @@ def chart_series_top_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """The five default reports as chart rows, each also written as a table."""
-    return reports.dashboard_refresh(
-        _tables(spark, root), output_dir=_out(spark, output, "dashboard")
-    )
+    """The five default reports as chart rows, each also written as a table of a new version."""
+    folder = f"{_out(spark, output, 'dashboard').rstrip('/')}/{new_version()}"
+    return reports.dashboard_refresh(_tables(spark, root), output_dir=folder)
 
 
 # Sales ----------------------------------------------------------------------
@@ -177,10 +178,10 @@ def catalog_with_stock(spark: SparkSession, root: str) -> DataFrame:
 # Prices ---------------------------------------------------------------------
 
 def price_change_log(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """The price history; its rows are appended to the history table."""
+    """The price history; changes that the history table doesn't hold yet are appended to it."""
     history = prices.price_change_log(_tables(spark, root))
     target = _out(spark, output, "price_history")
-    append(history, target)
+    append_new(history, target, "price_change_id")
     return spark.read.parquet(target)
 
 
@@ -212,17 +213,17 @@ def line_stock_lookup(spark: SparkSession, root: str) -> DataFrame:
     return stock.line_stock_lookup(_tables(spark, root))
 
 
-def check_stock(spark: SparkSession, root: str) -> DataFrame:
-    return stock.check_stock(_tables(spark, root))
+def check_stock(spark: SparkSession, root: str, allow_sellout: bool = False) -> DataFrame:
+    return stock.check_stock(_tables(spark, root), allow_sellout)
 
 
 def admit_sales(spark: SparkSession, root: str, output: str | None = None,
-                as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+                as_of: datetime = DEFAULT_AS_OF, allow_sellout: bool = False) -> DataFrame:
     """In-order admission; publishes line outcomes, closing inventory and the
     SALE ledger together."""
     tables = _tables(spark, root)
     publication = Publication(spark, _out(spark, output, "admission"))
-    outcomes = publication.write("line_outcomes", stock.admit_sales(tables))
+    outcomes = publication.write("line_outcomes", stock.admit_sales(tables, allow_sellout))
     publication.write(
         "inventory",
         stock.closing_from_outcomes(tables["inventory"], outcomes).select(
@@ -234,28 +235,32 @@ def admit_sales(spark: SparkSession, root: str, output: str | None = None,
     return outcomes
 
 
-def stock_ledger(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """SALE ledger rows of the lines admitted in order, appended to the history."""
-    ledger = stock.stock_ledger(_tables(spark, root), DEFAULT_AS_OF)
+def stock_ledger(spark: SparkSession, root: str, output: str | None = None,
+                 allow_sellout: bool = False) -> DataFrame:
+    """SALE ledger rows of the lines admitted in order; new ones are appended to the history."""
+    ledger = stock.stock_ledger(_tables(spark, root), DEFAULT_AS_OF, allow_sellout)
     target = _out(spark, output, "stock_history")
-    append(ledger, target)
+    append_new(ledger, target, "stock_change_id")
     return spark.read.parquet(target)
 
 
-def closing_inventory(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Closing stock after in-order admission, published as the inventory table."""
-    closing = stock.closing_inventory(_tables(spark, root))
-    target = _out(spark, output, "inventory")
-    version = publish({"inventory": closing}, target)
-    return spark.read.parquet(f"{target}/{version}/inventory")
+def closing_inventory(spark: SparkSession, root: str, output: str | None = None,
+                      allow_sellout: bool = False) -> DataFrame:
+    """Closing stock after in-order admission; published as the inventory table,
+    with the units that each row lost beside it."""
+    publication = Publication(spark, _out(spark, output, "inventory"))
+    closing = publication.write("stock_movement", stock.closing_inventory(_tables(spark, root), allow_sellout))
+    publication.write("inventory", closing.select("inventory_id", "product_id", "stock"))
+    publication.commit()
+    return closing
 
 
-def stock_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return stock.stock_by_category(_tables(spark, root))
+def stock_by_category(spark: SparkSession, root: str, allow_sellout: bool = False) -> DataFrame:
+    return stock.stock_by_category(_tables(spark, root), allow_sellout)
 
 
-def refused_sales_by_product(spark: SparkSession, root: str) -> DataFrame:
-    return stock.refused_sales_by_product(_tables(spark, root))
+def refused_sales_by_product(spark: SparkSession, root: str, allow_sellout: bool = False) -> DataFrame:
+    return stock.refused_sales_by_product(_tables(spark, root), allow_sellout)
 
 
 def oversold_products(spark: SparkSession, root: str) -> DataFrame:
@@ -263,24 +268,18 @@ def oversold_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def post_sales_batch(spark: SparkSession, root: str, output: str | None = None,
-                     as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+                     as_of: datetime = DEFAULT_AS_OF, allow_sellout: bool = False) -> DataFrame:
     """All-or-nothing posting: returns the violations; publishes priced lines,
     closing inventory and ledger together only when there are none."""
     tables = _tables(spark, root)
-    violations = stock.batch_violations(tables)
-    target = _out(spark, output, "batch_posting")
-    violations.write.parquet(f"{target}/_violations")
-    violations = spark.read.parquet(f"{target}/_violations")
+    publication = Publication(spark, _out(spark, output, "batch_posting"))
+    violations = publication.write("violations", stock.batch_violations(tables, allow_sellout))
     if violations.isEmpty():
         priced, closing, ledger = stock.batch_postings(tables, as_of)
-        publish(
-            {
-                "receipt_lines": priced,
-                "inventory": closing.select("inventory_id", "product_id", "stock"),
-                "stock_history": ledger,
-            },
-            target,
-        )
+        publication.write("receipt_lines", priced)
+        publication.write("inventory", closing.select("inventory_id", "product_id", "stock"))
+        publication.write("stock_history", ledger)
+        publication.commit()
     return violations
 
 
@@ -307,11 +306,48 @@ def audit_type_limits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_all(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Every violation, written as the violation table."""
-    found = quality.audit_all(_tables(spark, root))
-    target = _out(spark, output, "violations")
-    found.write.parquet(target)
-    return spark.read.parquet(target)
+    """Every violation, published as the violation table."""
+    publication = Publication(spark, _out(spark, output, "audits"))
+    found = publication.write("violations", quality.audit_all(_tables(spark, root)))
+    publication.commit()
+    return found
+
+
+# Insights -------------------------------------------------------------------
+
+def till_takings(spark: SparkSession, root: str) -> DataFrame:
+    """Daily takings of every till, with its sales channel."""
+    return insights.till_takings(_tables(spark, root))
+
+
+def till_lateness(spark: SparkSession, root: str) -> DataFrame:
+    """How late each till's receipts arrive, and how long to wait for them."""
+    return insights.till_lateness(_tables(spark, root))
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers won in a month come back in later ones, and what they spend."""
+    return insights.customer_retention(_tables(spark, root))
+
+
+def markdowns_given(spark: SparkSession, root: str) -> DataFrame:
+    """Sales at list price against what was charged, per product."""
+    return insights.markdowns_given(_tables(spark, root))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Products that share receipts more often than chance."""
+    return insights.products_bought_together(_tables(spark, root))
+
+
+def restock_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Products whose recent demand exceeds the stock left."""
+    return insights.restock_plan(_tables(spark, root))
+
+
+def audit_contacts(spark: SparkSession, root: str) -> DataFrame:
+    """Phones and emails that break the shop's rules."""
+    return insights.audit_contacts(_tables(spark, root))
 
 
 # Feeds and raw files ------------------------------------------------------------

@@ -212,9 +212,14 @@ def latest_price_changes(
     gender: str | None = None,
     n: int = 20,
     rows_per_chunk: int = ROWS_PER_CHUNK,
+    history: DataFrame | None = None,
 ) -> DataFrame:
-    """Each product's newest price change, rises first, cuts last."""
-    newest = latest_changes(price_change_log(tables, rows_per_chunk))
+    """Each product's newest price change, rises first, cuts last.
+
+    ``history`` is the stored price history; without it the history is worked
+    out from the price feed.
+    """
+    newest = latest_changes(price_change_log(tables, rows_per_chunk) if history is None else history)
     catalog = matching_products(
         tables,
         ALL_DIMENSIONS,

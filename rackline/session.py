@@ -78,13 +78,11 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     Iterative jobs call this between rounds so that a lost executor only
     recomputes from the last written table and plans stay small.  Writing
     Parquet computes ``df`` once; an eager ``checkpoint()`` without a cache
-    computes it twice (once to count, once to write).  Without a configured
-    folder the DataFrame is returned unchanged (still correct, just with a
-    longer lineage).
+    computes it twice (once to count, once to write).  A cluster session
+    without a shared folder is an error: rounds would be computed again and
+    again.
     """
     spark = df.sparkSession
-    if checkpoint_root(spark) is None:
-        return df
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)

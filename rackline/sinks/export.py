@@ -30,7 +30,7 @@ def export_csv(report: DataFrame, out_dir: str, title: str, as_of: datetime) ->
     """Write ``report`` as one CSV file (header, then rows in report order).
 
     Fields holding a comma, quote or line break are quoted, inner quotes
-    doubled; spaces are kept; null is an empty field.  An empty report writes
+    doubled; spaces are kept; null and empty text are empty fields.  An empty report writes
     nothing and returns ``None``; otherwise the file's path is returned.  An
     existing file of the same name is an error, never replaced.  Only the
     staging folder this call creates is removed.
@@ -47,6 +47,7 @@ def export_csv(report: DataFrame, out_dir: str, title: str, as_of: datetime) ->
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("emptyValue", "")
         .option("lineSep", "\n")
         .csv(staging)
     )

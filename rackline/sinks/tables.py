@@ -37,6 +37,14 @@ def append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def append_new(df: DataFrame, path: str, key: str) -> None:
+    """Append the rows whose ``key`` the Parquet table doesn't hold yet, so that a repeated run adds nothing."""
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        df = df.join(spark.read.parquet(path).select(key), key, "left_anti").select(*df.columns)
+    append(df, path)
+
+
 def upsert(base: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
     """``base`` with rows replaced (or added) by ``changes`` on ``key``."""
     kept = base.join(changes.select(*key), key, "left_anti")
@@ -89,6 +97,11 @@ def _hadoop(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _hadoop(spark, path)
+    return fs.exists(hpath)
+
+
 def completed_children(spark: SparkSession, folder: str) -> list[str]:
     """Names of the sub-folders of ``folder`` whose Spark write completed
     (they hold a ``_SUCCESS`` marker), sorted."""
@@ -167,10 +180,8 @@ def insert_select(
     key = schema.fields[0].name
     if new_ids_in_order is not None:
         spark = source.sparkSession
-        try:
-            current = max_id(spark.read.schema(schema).parquet(path), key)
-        except Exception:
-            current = 0
+        # Only a table that doesn't exist yet starts at 1; one that can't be read is an error.
+        current = max_id(spark.read.schema(schema).parquet(path), key) if path_exists(spark, path) else 0
         source = assign_ids(source, "_new_id", new_ids_in_order, current)
         projection = {**projection, key: F.col("_new_id")}
     projected = source.select(

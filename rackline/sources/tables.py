@@ -9,10 +9,13 @@ downstream.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rackline.schemas import SCHEMAS, SHOP_TABLES
+from rackline.sinks.tables import current_version, path_exists
 
 
 class SchemaMismatch(ValueError):
@@ -47,14 +50,34 @@ def _modified(spark: SparkSession, path: str) -> int:
     return int(fs.getFileStatus(hpath).getModificationTime())
 
 
+def _other_files(spark: SparkSession, path: str) -> list[str]:
+    """Data files of a table whose columns differ from its first file's, by their Parquet footers.
+
+    No rows are read and no jobs run; footers are fetched side by side.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader
+
+    def columns(file: str) -> str:
+        schema = reader.readFooter(conf, jvm.org.apache.hadoop.fs.Path(file)).getFileMetaData().getSchema()
+        return schema.getFields().toString()
+
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) < 2:
+        return []
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        found = list(pool.map(columns, files))
+    return [file for file, c in zip(files, found, strict=True) if c != found[0]]
+
+
 def load_table(
     spark: SparkSession, root: str, table: str, validate: bool = True
 ) -> DataFrame:
     """Scan one shop table with its declared schema.
 
-    ``validate`` reads only the Parquet footers (no rows) to compare the
-    stored schema with the declared one; a path is checked again only when
-    its modification time changes.
+    ``validate`` reads only the Parquet footers (no rows) of all files to
+    compare their schemas with the declared one; a path is checked again only
+    when its modification time changes.
     """
     declared = SCHEMAS[table]
     path = table_path(root, table)
@@ -63,6 +86,8 @@ def load_table(
         stamp = _modified(spark, path)
         if _VALIDATED.get(key) != stamp:
             check_schema(table, spark.read.parquet(path).schema, declared)
+            for file in _other_files(spark, path):
+                check_schema(table, spark.read.parquet(file).schema, declared)
             _VALIDATED[key] = stamp
     return spark.read.schema(declared).parquet(path)
 
@@ -75,7 +100,8 @@ class ShopTables:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, validate: bool = True, lines_distinct: bool = False
+        self, spark: SparkSession, root: str, validate: bool = True, lines_distinct: bool = False,
+        published: str | None = None,
     ):
         self.spark = spark
         self.root = root
@@ -83,15 +109,27 @@ class ShopTables:
         # True for tables whose receipt lines are already one per line_id
         # (the loader's clean output): jobs then skip the dedupe shuffle.
         self.lines_distinct = lines_distinct
+        # A folder of published versions (by the stock and price jobs): tables
+        # in its newest version replace those under the root.
+        self.published = published
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = load_table(self.spark, self.root, name, self.validate)
+            self._cache[name] = self._published(name) or load_table(self.spark, self.root, name, self.validate)
         return self._cache[name]
 
+    def _published(self, name: str) -> DataFrame | None:
+        version = self.published and current_version(self.spark, self.published)
+        path = f"{str(self.published).rstrip('/')}/{version}/{name}"
+        if not version or not path_exists(self.spark, path):
+            return None
+        found = self.spark.read.parquet(path)
+        check_schema(name, found.schema, SCHEMAS[name])
+        return found
+
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
