@@ -115,7 +115,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, blo
         F.col(id_column), source.alias("_source"), size.alias("_chars"),
         F.xxhash64(F.lit(seed), F.col(id_column)).alias("_order"), F.xxhash64(text_column).alias("_tie")), "sizes")
     placed = cut_lineage(
-        _running_size(narrow, F.col("_chars"), 16 + narrow.count() // ROWS_PER_PIECE)
+        _running_size(narrow, F.col("_chars"), 128 + narrow.count() // ROWS_PER_PIECE)
         .select(id_column, "_source", "_chars", "_before", F.expr(f"_before div {int(block_size)}").alias("block")), "blocks")
     blocks = {r["_source"]: r["n"] + 1 for r in placed.groupBy("_source").agg(F.max("block").alias("n")).collect()}
     weights = {s: w for s, w in (weights or {}).items() if w > 0}
