@@ -70,8 +70,9 @@ def order_mixture(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
     Rows without an id come last.
     """
-    places = mix_sources(docs, SOURCE_WEIGHTS, BLOCK_CHARS).select("doc_id", "slot", "place").dropDuplicates(["doc_id"])
-    placed = docs.join(places, "doc_id", "left").withColumn("slot", F.coalesce("slot", F.lit(2**62)))
+    places = cut_lineage(
+        mix_sources(docs, SOURCE_WEIGHTS, BLOCK_CHARS).select("doc_id", "slot", "place").dropDuplicates(["doc_id"]), "places")
+    placed = docs.join(checked_broadcast(places), "doc_id", "left").withColumn("slot", F.coalesce("slot", F.lit(2**62)))
     return placed.repartitionByRange("slot").sortWithinPartitions("slot", "place").select(docs.columns)
 
 

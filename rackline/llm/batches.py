@@ -16,6 +16,8 @@ def small_batches(batches: Iterable[pa.RecordBatch], chars: int = BATCH_CHARS) -
 
     Spark bounds a batch by its rows and bytes; what a task makes of a text
     can take many times the text's size, so batches are cut smaller here.
+    Arrow's unused memory goes back to the system at the end, since workers
+    stay alive between tasks.
     """
     for batch in batches:
         keys, texts = batch.column(0), batch.column(1)
@@ -28,3 +30,4 @@ def small_batches(batches: Iterable[pa.RecordBatch], chars: int = BATCH_CHARS) -
             total += size
         if start < len(sizes):
             yield keys.slice(start), [t or "" for t in texts.slice(start).to_pylist()]
+    pa.default_memory_pool().release_unused()

@@ -28,7 +28,7 @@ SPLIT_CHARS = 1_000_000
 
 # Pieces whose encoding a worker remembers (some 200 bytes each), and pieces
 # that are merged at a time.
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 250_000
 PIECES_PER_MERGE = 20_000
 
 _SPLIT = regex.compile(SPLIT_PATTERN)

@@ -39,6 +39,8 @@ BEGINNINGS = (4, 5, 6, 7)
 # A word or beginning is a candidate if it stands in so many labelled documents.
 MIN_DOCUMENTS = 3
 MAX_TERMS = 4000
+# Words whose terms a task remembers (some 170 bytes each).
+REMEMBERED_WORDS = 250_000
 MAX_VOTERS = 200
 # Log odds of a candidate in standard errors, at least; voters must also stand
 # this many times as often in toxic documents as in others.
@@ -78,7 +80,7 @@ class ToxicityModel:
             for text in texts:
                 words = set(text.split())
                 fresh = [w for w in words if w not in known]
-                if len(known) + len(fresh) > 1_000_000:
+                if len(known) + len(fresh) > REMEMBERED_WORDS:
                     known.clear()
                     fresh = [*words]
                 for w in fresh:
@@ -234,6 +236,7 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
         scorer = model.scorer()
         for texts in batches:
             yield pd.Series(scorer(["" if t is None else t for t in texts]), dtype="float64")
+        pa.default_memory_pool().release_unused()
 
     return score(text)
 
