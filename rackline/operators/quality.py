@@ -135,11 +135,10 @@ def audit_foreign_keys(tables) -> DataFrame:
     for table, column, parent, parent_key in FOREIGN_KEYS:
         child = tables[table]
         key = first_column(table)
-        parent_keys = tables[parent].select(F.col(parent_key).alias(column)).where(
-            F.col(column).isNotNull()
-        )
-        if parent in ("brands", "categories", "genders", "age_ranges", "movement_types"):
-            parent_keys = checked_broadcast(parent_keys)
+        # Products too, as long as they are few enough: a best-seller's lines
+        # then stay where they are.
+        parent_keys = checked_broadcast(
+            tables[parent].select(F.col(parent_key).alias(column)).where(F.col(column).isNotNull()))
         dangling = child.where(F.col(column).isNotNull()).join(parent_keys, column, "left_anti")
         parts.append(_violations(dangling, table, column, "foreign_key", key))
     return _union(parts).distinct()

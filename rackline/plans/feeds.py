@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rackline.operators.joins import checked_broadcast
 from rackline.operators.scan import ROWS_PER_CHUNK, prefix_aggregate
 
 
@@ -34,13 +35,15 @@ def late_receipts(tables, lateness: int = 3600, rows_per_chunk: int = ROWS_PER_C
 
 
 def _repeated(df: DataFrame, table: str, key: str) -> DataFrame:
-    # min and max of the whole row agree exactly when all copies are equal;
-    # both are partial aggregates, so a key with many copies stays cheap.
+    # Keys are counted first, so that only the repeated rows are compared.
+    # Their least and greatest row agree exactly when all copies are equal.
+    repeated = df.groupBy(key).count().where(F.col("count") > 1).select(F.col(key).alias("_key"))
+    same = F.col(key).eqNullSafe(F.col("_key"))
     row = F.struct(*[F.col(c) for c in df.columns])
-    grouped = df.groupBy(key).agg(
+    grouped = df.join(checked_broadcast(repeated), same, "left_semi").groupBy(key).agg(
         F.count(F.lit(1)).alias("copies"), F.min(row).alias("_lo"), F.max(row).alias("_hi")
     )
-    return grouped.where(F.col("copies") > 1).select(
+    return grouped.select(
         F.lit(table).alias("table_name"),
         F.col(key).alias("row_id"),
         "copies",

@@ -21,6 +21,7 @@ from rackline.operators.dedupe import dedupe_receipt_lines as _dedupe_lines
 from rackline.operators.sales import line_amounts as _line_amounts
 from rackline.operators.sales import trailing_window_lines as _trailing_window_lines
 from rackline.plans import feeds, insights, reports, sales
+from rackline.plans.nightly import nightly_close as _nightly_close
 from rackline.session import scratch_path
 from rackline.sinks.export import export_csv, export_json_lines, read_json_lines, read_lines
 from rackline.sinks.tables import Publication, append_new, new_version, publish
@@ -350,6 +351,17 @@ def audit_contacts(spark: SparkSession, root: str) -> DataFrame:
     return insights.audit_contacts(_tables(spark, root))
 
 
+def audit_histories(spark: SparkSession, root: str) -> DataFrame:
+    """Stored price and stock changes that don't add up or don't lead to today's values."""
+    return insights.audit_histories(_tables(spark, root))
+
+
+def nightly_close(spark: SparkSession, root: str, output: str | None = None,
+                  as_of: datetime = DEFAULT_AS_OF, allow_sellout: bool = False) -> DataFrame:
+    """Post new sales and prices, publish the tables, and run the reports on them."""
+    return _nightly_close(spark, root, _out(spark, output, "nightly"), as_of, allow_sellout)
+
+
 # Feeds and raw files ------------------------------------------------------------
 
 def late_receipts(spark: SparkSession, root: str) -> DataFrame:

@@ -300,11 +300,11 @@ def chart_series_top_products(tables, as_of: datetime = DEFAULT_AS_OF) -> DataFr
     )
 
 
-def dashboard_series(tables, as_of: datetime = DEFAULT_AS_OF) -> dict[str, DataFrame]:
+def dashboard_series(tables, as_of: datetime = DEFAULT_AS_OF, history: DataFrame | None = None) -> dict[str, DataFrame]:
     """The five default reports as chart series, keyed by report name.
 
     The three reports over the 12-month window share one written copy of the
-    window's lines.
+    window's lines.  ``history`` is the stored price history, if there is one.
     """
     shared = cut_lineage(window_lines(tables, as_of, 12), "dashboard_window")
     return {
@@ -325,21 +325,21 @@ def dashboard_series(tables, as_of: datetime = DEFAULT_AS_OF) -> dict[str, DataF
             [F.col("units_bought").desc(), F.col("customer_id").asc()],
         ),
         "latest_price_changes": chart_series(
-            latest_price_changes(tables), F.col("product_name"), "price_delta",
+            latest_price_changes(tables, history=history), F.col("product_name"), "price_delta",
             [F.col("price_delta").desc(), F.col("product_id").asc()],
         ),
     }
 
 
 def dashboard_refresh(
-    tables, as_of: datetime = DEFAULT_AS_OF, output_dir: str | None = None
+    tables, as_of: datetime = DEFAULT_AS_OF, output_dir: str | None = None, history: DataFrame | None = None
 ) -> DataFrame:
     """All five default reports as one chart table.
 
     With ``output_dir`` each report's chart rows are also written as their
     own Parquet table under it.
     """
-    series = dashboard_series(tables, as_of)
+    series = dashboard_series(tables, as_of, history)
 
     def tagged(item):
         name, df = item

@@ -88,9 +88,26 @@ SCHEMAS: dict[str, StructType] = {
 
 SHOP_TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
-# Tables beside the shop's own twelve: the tills behind the receipts, and how
-# to reach customers.
+# Tables beside the shop's own twelve: the tills behind the receipts, how to
+# reach customers, and the histories of earlier years.
 SCHEMAS |= {
+    "past_price_changes": _struct(
+        ("price_change_id", LongType()),
+        ("product_id", LongType()),
+        ("changed_at", TimestampNTZType()),
+        ("old_price", MONEY),
+        ("new_price", MONEY),
+        ("price_delta", MONEY),
+    ),
+    "past_stock_changes": _struct(
+        ("stock_change_id", LongType()),
+        ("product_id", LongType()),
+        ("movement_type_id", LongType()),
+        ("changed_at", TimestampNTZType()),
+        ("old_stock", IntegerType()),
+        ("new_stock", IntegerType()),
+        ("stock_delta", IntegerType()),
+    ),
     "receipt_tills": _struct(("receipt_id", LongType()), ("till_id", LongType()), ("channel", StringType())),
     "customer_contacts": _struct(
         ("contact_id", LongType()),
