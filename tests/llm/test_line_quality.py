@@ -59,3 +59,19 @@ def test_boilerplate_depletes_but_copies_do_not(spark):
 
 def test_empty_table(spark):
     assert judge_quality(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
+
+
+def test_template_pages_are_told_from_copies_in_groups_of_any_size(spark):
+    rng = random.Random(5)
+    fresh = lambda n: " ".join("".join(rng.choices("abcdefghijk", k=6)) for _ in range(n))
+    template = [fresh(20) for _ in range(10)]
+    rows = [(i, "\n".join([*template, fresh(10)]), "a") for i in range(200)]
+    article = [fresh(24).split() for _ in range(10)]
+    for i in range(1000):  # copies of one text, each with another word changed
+        copy = [list(x) for x in article]
+        copy[i % 10][i // 10 % 24] = f"edit{i}"
+        rows.append((1000 + i, "\n".join(map(" ".join, copy)), "a"))
+    kept = {r["doc_id"]: r["kept"] for r in judge_quality(
+        spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(50)).collect()}
+    assert not any(kept[i] for i in range(200))
+    assert all(kept[i] for i in range(1000, 2000))
