@@ -63,14 +63,12 @@ ARROW_HOLDERS = pa.schema([("host", pa.string()), ("hash", pa.int64()), ("part",
 class LineLimits:
     """When a line is boilerplate and a document depleted.
 
-    A line of at most ``max_line_words`` words is boilerplate if more than
-    ``max_documents`` distinct documents of a host hold it.  A document is
-    depleted if less than ``min_share_left`` of its words remain without such
-    lines.
+    A line of any length is boilerplate if more than ``max_documents``
+    distinct documents of a host hold it.  A document is depleted if less than
+    ``min_share_left`` of its words remain without such lines.
     """
 
     max_documents: int = 20
-    max_line_words: int = 30
     min_share_left: float = 0.3
 
 
@@ -106,7 +104,7 @@ def line_marks(one: np.ndarray) -> bytes:
     return (np.partition(mixed, MARKS)[:MARKS] if len(mixed) > MARKS else mixed).tobytes()
 
 
-def measure(text: str, max_line_words: int) -> tuple:
+def measure(text: str) -> tuple:
     """The row of ``MEASURES`` for one text."""
     data = text.encode()
     words = data.split()
@@ -121,13 +119,12 @@ def measure(text: str, max_line_words: int) -> tuple:
             duplicates += 1
         seen.add(line)
         at += len(tokens)
-        if len(tokens) <= max_line_words:
-            # Case, digits and white space don't make another line.
-            key = xxhash.xxh64_intdigest(_DIGITS.sub(b"0", b" ".join(tokens).lower())) - (1 << 63)
-            if key in lines:
-                lines[key]["words"] += len(tokens)
-            else:
-                lines[key] = {"hash": key, "words": len(tokens), "marks": line_marks(one[at - len(tokens):at])}
+        # Case, digits and white space don't make another line.
+        key = xxhash.xxh64_intdigest(_DIGITS.sub(b"0", b" ".join(tokens).lower())) - (1 << 63)
+        if key in lines:
+            lines[key]["words"] += len(tokens)
+        else:
+            lines[key] = {"hash": key, "words": len(tokens), "marks": line_marks(one[at - len(tokens):at])}
     chars = sum(map(len, words)) - (0 if text.isascii() else len(data) - len(text))
     return len(words), chars, len(_SYMBOLS.findall(text)), duplicates, repeated_words(one), list(lines.values())
 
@@ -240,7 +237,7 @@ def boilerplate_lines(texts: DataFrame, shared: DataFrame, limit: int) -> DataFr
             return holders.where("lines is null").select("host", "hash")
 
 
-def _measured(docs: DataFrame, id_column: str, text_column: str, host_column: str, limits: LineLimits) -> DataFrame:
+def _measured(docs: DataFrame, id_column: str, text_column: str, host_column: str) -> DataFrame:
     schema = T.StructType([
         T.StructField("key", T.StructType([
             T.StructField("id", docs.schema[id_column].dataType), T.StructField("host", T.StringType())])),
@@ -250,7 +247,7 @@ def _measured(docs: DataFrame, id_column: str, text_column: str, host_column: st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, texts in small_batches(batches):
-            rows = [measure(t, limits.max_line_words) for t in texts]
+            rows = [measure(t) for t in texts]
             yield pa.RecordBatch.from_arrays(
                 [keys, *(pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds))], names=schema.names)
 
@@ -268,7 +265,7 @@ def judge_quality(docs: DataFrame, limits: LineLimits = LineLimits(), id_column:
     a null host is a host of its own, repeated rows each give a row, and an
     empty table gives none.
     """
-    measured = cut_lineage(_measured(docs, id_column, text_column, host_column, limits), "measured")
+    measured = cut_lineage(_measured(docs, id_column, text_column, host_column), "measured")
     # Which lines a text loses depends on its host and its lines alone, so a
     # set of lines is looked up once however many copies have it.
     lines_key = F.xxhash64("key.host", "lines.hash", "lines.words").alias("lines_key")

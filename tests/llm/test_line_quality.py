@@ -75,3 +75,14 @@ def test_template_pages_are_told_from_copies_in_groups_of_any_size(spark):
         spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(50)).collect()}
     assert not any(kept[i] for i in range(200))
     assert all(kept[i] for i in range(1000, 2000))
+
+
+def test_a_long_notice_is_boilerplate(spark):
+    rng = random.Random(6)
+    fresh = lambda n: " ".join("".join(rng.choices("abcdefghijk", k=6)) for _ in range(n))
+    notice = fresh(90)
+    rows = [(i, f"{notice}\n{fresh(8)}", "a") for i in range(40)]
+    rows += [(100 + i, f"{notice}\n{fresh(80)}", "a") for i in range(40)]
+    kept = {r["doc_id"]: r["kept"] for r in judge_quality(
+        spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert kept == {i: i >= 100 for i, _, _ in rows}
