@@ -52,17 +52,20 @@ def remove_poor(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near duplicates, that with the smallest id.
 
-    Of rows that repeat an id, one stays; rows without an id all stay.
+    Rows are told apart by id and text, so an id that stands on several texts
+    does no harm.  Of rows that repeat both, one stays; rows without an id all
+    stay.
     """
-    groups = cut_lineage(near_duplicates(docs, words=3, distance=3).select("doc_id", "component_id"), "groups")
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(checked_broadcast(copies), "doc_id", "left_anti").select(docs.columns)
-    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    keyed = docs.withColumn("_row", F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("text"))))
+    groups = cut_lineage(near_duplicates(keyed, words=3, distance=3, id_column="_row").select("_row", "component_id"), "groups")
+    copies = groups.where("_row <> component_id").select("_row").distinct()
+    kept = keyed.join(checked_broadcast(copies), "_row", "left_anti")
+    repeated = groups.where("_row = component_id").groupBy("_row").count().where("count > 1").select("_row")
     if repeated.isEmpty():
-        return kept
+        return kept.select(docs.columns)
     repeated = checked_broadcast(repeated)
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(
-        kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
+    return kept.join(repeated, "_row", "left_anti").select(docs.columns).union(
+        kept.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns))
 
 
 def order_mixture(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -48,6 +48,15 @@ def test_stages(spark, scratch_dir):
     assert all(r["ids"] for r in docs.collect())
 
 
+def test_an_id_on_two_texts_loses_only_the_copy(spark, scratch_dir):
+    rng = random.Random(3)
+    first, second, third = (text_of(rng, 80) for _ in range(3))
+    rows = [(1, first), (5, first), (5, second), (9, second), (5, third), (5, third), (None, third)]
+    docs = spark.createDataFrame([(i, t, "en", "s1", len(t)) for i, t in rows], COLUMNS)
+    kept = [(r["doc_id"], r["text"]) for r in corpus_pipeline.remove_near_duplicates(spark, docs, scratch_dir).collect()]
+    assert sorted(kept, key=str) == sorted([(1, first), (5, second), (5, third), (None, third)], key=str)
+
+
 def test_run_on_an_empty_table(spark, scratch_dir):
     spark.createDataFrame([], COLUMNS).write.parquet(f"{scratch_dir}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
