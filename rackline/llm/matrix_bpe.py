@@ -29,7 +29,7 @@ from rackline.llm.bpe import PieceMemory, read_vocabulary, split_text
 
 MAX_ROW_BYTES = 256
 # Symbols of one matrix.
-MATRIX_CELLS = 500_000
+MATRIX_CELLS = 100_000
 _NONE = np.int32(2**31 - 1)
 
 

@@ -9,12 +9,16 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rackline.llm import bpe_codec, line_quality, mixing, page_text, perspectives, simhash, toxicity, warc
+from rackline.llm import (
+    bpe_codec, fill_middle, line_quality, matrix_bpe, mixing, page_text, perspectives, simhash, toxicity, warc, whitening,
+)
 from rackline.llm import token_counts as counts
 from rackline.session import scratch_path
 
 TOKENIZER = "byte_bpe_50k.json"
+RANKS = "byte_bpe_50k.tiktoken"
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -71,3 +75,18 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, root: str) -> DataFrame:
     """Every conversation rendered from each speaker's point of view."""
     return perspectives.rotate_perspectives(_table(spark, root, "conversations"))
+
+
+def encode_by_ranks(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's token ids under a rank file and of the bytes decoded from them."""
+    return matrix_bpe.round_trip(_table(spark, root, "documents"), tokenizer_path(RANKS))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's coordinates along the eight main components, scaled to deviation 1."""
+    return whitening.whiten(_table(spark, root, "embeddings"), whitening.fixed_point(F.col("embedding")), components=8)
+
+
+def fill_middle_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document transformed for fill-in-the-middle training, and of the text restored from it."""
+    return fill_middle.transform_digests(_table(spark, root, "documents"))
