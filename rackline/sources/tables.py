@@ -9,10 +9,13 @@ downstream.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import or_
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from rackline.schemas import SCHEMAS, SHOP_TABLES
 from rackline.sinks.tables import current_version, path_exists
@@ -27,10 +30,10 @@ def table_path(root: str, table: str) -> str:
 
 
 def check_schema(table: str, found: StructType, declared: StructType) -> None:
-    """Raise ``SchemaMismatch`` unless names and types match exactly."""
+    """Raise ``SchemaMismatch`` unless names and types match exactly, in any order."""
     want = [(f.name, f.dataType) for f in declared.fields]
     have = [(f.name, f.dataType) for f in found.fields]
-    if want != have:
+    if sorted(want, key=str) != sorted(have, key=str):
         missing = [c for c in want if c not in have]
         extra = [c for c in have if c not in want]
         raise SchemaMismatch(
@@ -50,24 +53,52 @@ def _modified(spark: SparkSession, path: str) -> int:
     return int(fs.getFileStatus(hpath).getModificationTime())
 
 
-def _other_files(spark: SparkSession, path: str) -> list[str]:
-    """Data files of a table whose columns differ from its first file's, by their Parquet footers.
+# A value of each type that no table holds; it stands in for columns that a file lacks.
+_ABSENT = {
+    "bigint": "-9223372036854775808L",
+    "int": "CAST(-2147483648 AS INT)",
+    "string": "'no such column'",
+    "decimal(12,2)": "CAST(-9999999999.99 AS DECIMAL(12,2))",
+    "timestamp_ntz": "TIMESTAMP_NTZ '0001-01-01 00:00:00'",
+}
 
-    No rows are read and no jobs run; footers are fetched side by side.
-    """
-    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader
 
-    def columns(file: str) -> str:
-        schema = reader.readFooter(conf, jvm.org.apache.hadoop.fs.Path(file)).getFileMetaData().getSchema()
-        return schema.getFields().toString()
+def _merged_schema(spark: SparkSession, table: str, path: str) -> StructType:
+    """The columns of all files together; files that disagree on a type are a mismatch."""
+    try:
+        return spark.read.option("mergeSchema", True).parquet(path).schema
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE" in str(error):
+            raise SchemaMismatch(f"{table}: stored files disagree on a column's type") from error
+        raise
+
 
-    files = spark.read.parquet(path).inputFiles()
-    if len(files) < 2:
-        return []
-    with ThreadPoolExecutor(max_workers=16) as pool:
-        found = list(pool.map(columns, files))
-    return [file for file, c in zip(files, found, strict=True) if c != found[0]]
+def _incomplete_files(spark: SparkSession, path: str, declared: StructType) -> list[str]:
+    """Files in which a declared column seems to be missing.
+
+    Spark fills in a column's default where a file lacks it.  A search for
+    defaults that never occur reads little of complete files, whose statistics
+    rule the values out.
+    """
+    defaults = {f.name: _ABSENT[f.dataType.simpleString()] for f in declared.fields}
+    schema = StructType([
+        StructField(f.name, f.dataType, True, {"CURRENT_DEFAULT": defaults[f.name], "EXISTS_DEFAULT": defaults[f.name]})
+        for f in declared.fields
+    ])
+    missing = reduce(or_, [F.col(name) == F.expr(value) for name, value in defaults.items()])
+    found = spark.read.schema(schema).parquet(path).where(missing).select("_metadata.file_path").distinct()
+    return [r["file_path"] for r in found.collect()]
+
+
+def _check_files(spark: SparkSession, path: str, table: str, declared: StructType) -> None:
+    """Check every file of a table; the executors read the footers."""
+    stored = spark.read.parquet(path)
+    if len(stored.inputFiles()) < 2:
+        check_schema(table, stored.schema, declared)
+        return
+    check_schema(table, _merged_schema(spark, table, path), declared)
+    for file in _incomplete_files(spark, path, declared):
+        check_schema(table, spark.read.parquet(file).schema, declared)
 
 
 def load_table(
@@ -75,9 +106,9 @@ def load_table(
 ) -> DataFrame:
     """Scan one shop table with its declared schema.
 
-    ``validate`` reads only the Parquet footers (no rows) of all files to
-    compare their schemas with the declared one; a path is checked again only
-    when its modification time changes.
+    ``validate`` compares the columns and types of every file with the
+    declared ones; a path is checked again only when its modification time
+    changes.
     """
     declared = SCHEMAS[table]
     path = table_path(root, table)
@@ -85,9 +116,7 @@ def load_table(
         key = (spark.sparkContext.applicationId, path)
         stamp = _modified(spark, path)
         if _VALIDATED.get(key) != stamp:
-            check_schema(table, spark.read.parquet(path).schema, declared)
-            for file in _other_files(spark, path):
-                check_schema(table, spark.read.parquet(file).schema, declared)
+            _check_files(spark, path, table, declared)
             _VALIDATED[key] = stamp
     return spark.read.schema(declared).parquet(path)
 

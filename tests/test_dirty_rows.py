@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,11 +91,20 @@ def test_a_grown_table_is_counted_again(spark, scratch_dir):
     assert "ResolvedHint" not in checked_broadcast(spark.read.parquet(path), 20)._jdf.queryExecution().analyzed().toString()
 
 
-def test_every_file_of_a_table_is_checked(spark, scratch_dir):
+@pytest.mark.parametrize("place", ["0", "5", "9"])
+@pytest.mark.parametrize("wrong", [
+    {"brand_id": pa.array([2], pa.int32()), "brand": ["b"]},  # another type
+    {"brand_id": [2]},  # a column missing
+    {"brand_id": [2], "brand": ["b"], "colour": ["red"]},  # one too many
+])
+def test_every_file_of_a_table_is_checked(spark, scratch_dir, place, wrong):
     path = f"{scratch_dir}/brands.parquet"
-    spark.createDataFrame([(1, "a")], "brand_id long, brand string").write.parquet(path)
-    assert load_table(spark, scratch_dir, "brands").count() == 1
-    spark.createDataFrame([(2,)], "brand_id int").write.mode("append").parquet(path)
+    os.makedirs(path)
+    for name in "2468":
+        pq.write_table(pa.table({"brand_id": [int(name)], "brand": [None]}, pa.schema({"brand_id": pa.int64(), "brand": pa.string()})),
+                       f"{path}/{name}.parquet")
+    assert load_table(spark, scratch_dir, "brands").count() == 4
+    pq.write_table(pa.table(wrong), f"{path}/{place}.parquet")
     with pytest.raises(SchemaMismatch):
         load_table(spark, scratch_dir, "brands")
 
