@@ -34,8 +34,9 @@ def rotate_perspectives(turns: DataFrame, turns_per_segment: int = TURNS_PER_SEG
     system turns for everyone.
 
     A segment holds ``turns_per_segment`` turn numbers, so that no dialogue,
-    however long, has to fit into one row; a speaker gets the segments in
-    which they speak.  Turns with equal numbers are ordered by role and text,
+    however long, has to fit into one row.  Every speaker gets all segments,
+    those in which they are silent included, and the first system turn opens
+    each of them.  Turns with equal numbers are ordered by role and text,
     repeated rows are rendered once, a null role is the speaker ``unknown``,
     a null turn number counts as 0, a null text is empty, and rows with a
     null dialogue id form one dialogue.
@@ -46,10 +47,17 @@ def rotate_perspectives(turns: DataFrame, turns_per_segment: int = TURNS_PER_SEG
     ).distinct()
     segments = (
         said.groupBy("_id", F.floor(F.col("turn") / turns_per_segment).alias("segment"))
-        .agg(F.array_sort(F.collect_list(F.struct("turn", "role", "said"))).alias("turns"))
+        .agg(F.array_sort(F.collect_list(F.struct("turn", "role", "said"))).alias("own_turns"))
     )
-    speakers = F.array_distinct(F.filter(F.col("turns.role"), lambda r: r != SYSTEM))
-    seen = segments.select("_id", "segment", "turns", F.explode(speakers).alias("speaker"))
+    # Turns are reduced to one row per role before a dialogue's roles meet.
+    roles = said.groupBy(F.col("_id").alias("_of"), "role").agg(F.min(F.struct("turn", "role", "said")).alias("first"))
+    dialogues = roles.groupBy("_of").agg(
+        F.collect_list(F.when(F.col("role") != SYSTEM, F.col("role"))).alias("speakers"),
+        F.min(F.when(F.col("role") == SYSTEM, F.col("first"))).alias("opening"))
+    opened = F.when(F.col("opening").isNull() | F.array_contains("own_turns", F.col("opening")), F.col("own_turns")).otherwise(
+        F.concat(F.array("opening"), "own_turns"))
+    seen = segments.join(dialogues, F.col("_id").eqNullSafe(F.col("_of"))).select(
+        "_id", "segment", opened.alias("turns"), F.explode("speakers").alias("speaker"))
     speaker = F.col("speaker")
     rendered = F.transform("turns", lambda t: F.struct(
         _heading(t["role"], speaker).alias("heading"), F.concat(t["said"], F.lit(END)).alias("said"),

@@ -34,14 +34,26 @@ def test_each_speaker_becomes_the_assistant(spark):
     assert {r["n_turns"] for r in got.values()} == {5}
 
 
-def test_long_dialogues_continue_in_segments(spark):
-    rows = [(7, i, "ab"[i % 2], f"t{i}", 0) for i in range(1000)] + [(7, 1000, "late", "x", 0)]
-    got = rotate_perspectives(spark.createDataFrame(rows, SCHEMA), turns_per_segment=100).collect()
-    assert len(got) == 21
-    for speaker in "ab":
-        parts = sorted((r["segment"], r) for r in got if r["speaker"] == speaker)
-        said = [x.removesuffix("<|im_end|>") for _, r in parts for x in learned(r)]
-        assert said == [f"t{i}" for i in range(1000) if "ab"[i % 2] == speaker]
+def rendered_turns(row) -> list[tuple[str, str]]:
+    """Who says what, by the headings of a rendered text."""
+    parts = [p.split("\n", 1) for p in row["text"].removesuffix("<|im_end|>\n").split("<|im_end|>\n")]
+    names = [h.removeprefix("<|im_start|>").removeprefix("user name=") for h, _ in parts]
+    return [(row["speaker"] if n == "assistant" else n, t) for n, (_, t) in zip(names, parts, strict=True)]
+
+
+def test_every_speaker_gets_the_whole_of_a_long_dialogue(spark):
+    # An invented talk; one of its speakers says a single word at the end.
+    turns = [(i, "ab"[i % 2], f"t{i}") for i in range(1, 1000)] + [(1000, "late", "x")]
+    rows = [(7, *t, 0) for t in [(0, "system", "Be brief."), *turns]] + [(8, 3, "a", "alone", 0)]
+    got = rotate_perspectives(spark.createDataFrame(rows, SCHEMA).repartition(6), turns_per_segment=100).collect()
+    assert len(got) == 3 * 11 + 1
+    for speaker in ("a", "b", "late"):
+        parts = sorted(((r["segment"], r) for r in got if r["speaker"] == speaker and r["conv_id"] == 7), key=lambda p: p[0])
+        said = [rendered_turns(r) for _, r in parts]
+        assert all(s[0] == ("system", "Be brief.") for s in said)
+        assert [t for s in said for t in s[1:]] == [(who, text) for _, who, text in turns]
+        learn = [x.removesuffix("<|im_end|>") for _, r in parts for x in learned(r)]
+        assert learn == [text for _, who, text in turns if who == speaker]
 
 
 def test_odd_rows(spark):
