@@ -7,43 +7,48 @@ reaches ``i`` and due before it reaches ``i + 1``; taking the released block
 with the earliest deadline keeps every source within less than one block of
 its share at every moment.
 
-Weights are whole numbers of slots in a cycle, so the schedule of one cycle
-is all that has to be made; where any block goes follows from it by division.
-A source that runs out ends a phase, and the rest continue by their weights,
-so that every document is placed exactly once.
+Weights are whole numbers of slots in a cycle, after which every source has
+had exactly its share, so the schedule of one cycle is all that has to be made;
+where any block goes follows from it by division.  A source that runs out
+leaves its slots empty, and the rest continue in their order.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Mapping
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from rackline.operators.joins import checked_broadcast
 from rackline.session import cut_lineage
 
-# Slots of one cycle; weights are rounded to this resolution.
-CYCLE = 1000
+# Slots of the longest cycle, and the largest denominator of an exact weight.
+LONGEST_CYCLE = 1_000_000
+DENOMINATOR = 10_000
 # Documents of a source that are summed in one window, about.
 ROWS_PER_PIECE = 500_000
 
 
-def whole_weights(weights: Mapping[str, float], cycle: int = CYCLE) -> dict[str, int]:
-    """Weights as slots of a cycle: at least one each, the largest remainders rounded up."""
-    cycle = max(cycle, 2 * len(weights))
-    total = sum(weights.values())
-    exact = {s: w / total * cycle for s, w in weights.items()}
-    slots = {s: max(1, int(x)) for s, x in exact.items()}
-    by_error = sorted(exact, key=lambda s: (slots[s] - exact[s], s))
-    while (missing := cycle - sum(slots.values())) > 0:
-        for s in by_error[:missing]:
-            slots[s] += 1
-    while (excess := sum(slots.values()) - cycle) > 0:
-        for s in [s for s in reversed(by_error) if slots[s] > 1][:excess]:
-            slots[s] -= 1
-    return slots
+def whole_weights(weights: Mapping[str, float], longest: int = LONGEST_CYCLE) -> dict[str, int]:
+    """Weights as slots of a cycle, in exactly the given proportion.
+
+    Weights that are no common fractions, or whose cycle would be too long,
+    are rounded to slots of the longest cycle, at least one each.
+    """
+    total = math.fsum(weights.values())
+    near = {s: Fraction(w).limit_denominator(DENOMINATOR) for s, w in weights.items()}
+    if all(math.isclose(near[s], w, rel_tol=1e-12) for s, w in weights.items()):
+        whole = math.lcm(*(f.denominator for f in near.values()))
+        slots = {s: int(f * whole) for s, f in near.items()}
+        common = math.gcd(*slots.values())
+        if sum(slots.values()) // common <= max(longest, len(slots)):
+            return {s: n // common for s, n in slots.items()}
+    return {s: max(1, round(w / total * longest)) for s, w in weights.items()}
 
 
 def cycle_schedule(slots: Mapping[str, int]) -> dict[str, list[int]]:
@@ -61,24 +66,6 @@ def cycle_schedule(slots: Mapping[str, int]) -> dict[str, list[int]]:
     return schedule
 
 
-def phases(blocks: Mapping[str, int], weights: Mapping[str, float]) -> list[tuple[int, dict[str, int], dict[str, list[int]]]]:
-    """First slot, first block of each source and cycle schedule of each phase.
-
-    A phase lasts whole cycles, until some source has no full cycle left; what
-    such a source still has is its part of one last cycle.
-    """
-    given = dict.fromkeys(blocks, 0)
-    start, out = 0, []
-    while left := {s: n - given[s] for s, n in blocks.items() if n > given[s]}:
-        schedule = cycle_schedule(whole_weights({s: weights[s] for s in left}))
-        cycles = max(1, min(left[s] // len(schedule[s]) for s in left))
-        out.append((start, {s: given[s] for s in left}, schedule))
-        for s in left:
-            given[s] += cycles * len(schedule[s])
-        start += cycles * sum(map(len, schedule.values()))
-    return out
-
-
 def _running_size(docs: DataFrame, size: Column, pieces: int) -> DataFrame:
     """``_before``: the total size of a source's documents that come before each one.
 
@@ -102,10 +89,12 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, blo
 
     ``block_size`` is in characters; a document belongs to the block in which
     it begins, so one longer than a block leaves the next ones empty.
-    Sources without a weight, a null source among them, share the smallest
-    weight; without ``weights`` all sources weigh the same.  Documents of a
-    source are taken in a random order that ``seed`` determines.  Sources are
-    expected to be few (hundreds), and only their totals are gathered.
+    After any number of slots each source has given its share of them, to
+    within less than one block, as long as it has any left.  Sources without a
+    weight, a null source among them, have the smallest weight each; without
+    ``weights`` all sources weigh the same.  Documents of a source are taken
+    in a random order that ``seed`` determines.  Only the names of the sources
+    are gathered.
     Nothing is dropped or repeated; a null or empty text has size one.
     Sorting by slot and place gives the mixture.
     """
@@ -117,27 +106,15 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, blo
     placed = cut_lineage(
         _running_size(narrow, F.col("_chars"), 128 + narrow.count() // ROWS_PER_PIECE)
         .select(id_column, "_source", "_chars", "_before", F.expr(f"_before div {int(block_size)}").alias("block")), "blocks")
-    blocks = {r["_source"]: r["n"] + 1 for r in placed.groupBy("_source").agg(F.max("block").alias("n")).collect()}
+    found = [r["_source"] for r in placed.select("_source").distinct().collect()]
     weights = {s: w for s, w in (weights or {}).items() if w > 0}
     least = min(weights.values(), default=1.0)
-    plan = [
-        (s, first[s], start, sum(map(len, schedule.values())), schedule[s])
-        for start, first, schedule in phases(blocks, {s: weights.get(s, least) for s in blocks}) for s in first
-    ]
-    spark = docs.sparkSession
-    schedule = spark.createDataFrame(
-        plan, "_source string, _first long, _start long, _cycle long, _slots array<int>")
-    following = Window.partitionBy("_source").orderBy("_first")
-    schedule = schedule.withColumn("_next", F.coalesce(F.lead("_first").over(following), F.lit(2**62)))
-    since = F.col("block") - F.col("_first")
+    plan = cycle_schedule(whole_weights({s: weights.get(s, least) for s in found})) if found else {}
+    schedule = docs.sparkSession.createDataFrame([*plan.items()], "_source string, _slots array<int>")
     turns = F.size("_slots").cast("long")
-    return (
-        placed.join(F.broadcast(schedule), "_source")
-        .where(since.between(0, F.col("_next") - F.col("_first") - 1))
-        .select(
-            id_column, F.col("_source").alias("source"), "block",
-            (F.col("_start") + F.floor(since / turns) * F.col("_cycle")
-             + F.element_at("_slots", (since % turns + 1).cast("int"))).cast("long").alias("slot"),
-            (F.col("_before") % block_size).alias("place"), F.col("_chars").alias("n_chars"),
-        )
+    return placed.join(checked_broadcast(schedule), "_source").select(
+        id_column, F.col("_source").alias("source"), "block",
+        (F.floor(F.col("block") / turns) * sum(map(len, plan.values()))
+         + F.get("_slots", (F.col("block") % turns).cast("int"))).cast("long").alias("slot"),
+        (F.col("_before") % block_size).alias("place"), F.col("_chars").alias("n_chars"),
     )

@@ -4,31 +4,33 @@ from __future__ import annotations
 
 import random
 
-from rackline.llm.mixing import cycle_schedule, mix_sources, phases, whole_weights
+import pytest
 
+from rackline.llm.mixing import cycle_schedule, mix_sources, whole_weights
 
-def test_every_prefix_is_within_one_block():
+
+@pytest.mark.parametrize("weights", [
+    [1.0] * 3, [1.0] * 7, [1.0] * 19, [1 / 3, 1 / 6, 1 / 2], [0.4, 0.35, 0.2, 0.05], [3, 1, 1, 7, 2, 5, 11], [0.001, 0.999],
+])
+def test_every_prefix_is_within_one_block_of_the_weights_asked_for(weights):
+    asked = {f"s{i}": w / sum(weights) for i, w in enumerate(weights)}
+    schedule = cycle_schedule(whole_weights(asked))
+    cycle = sum(map(len, schedule.values()))
+    source_at = {slot: s for s, at in schedule.items() for slot in at}
+    assert sorted(source_at) == [*range(cycle)]
+    given = dict.fromkeys(asked, 0)
+    for t in range(300 * cycle if cycle < 100 else 3 * cycle):
+        given[source_at[t % cycle]] += 1
+        assert all(abs(given[s] - w * (t + 1)) < 1 for s, w in asked.items())
+
+
+def test_other_weights_are_rounded_and_plans_grow_with_the_sources():
     rng = random.Random(6)
-    for _ in range(40):
-        weights = {f"s{i}": rng.random() ** 3 + 1e-4 for i in range(rng.randint(1, 30))}
-        slots = whole_weights(weights, 200)
-        schedule = cycle_schedule(slots)
-        cycle = sum(slots.values())
-        assert sorted(x for s in schedule.values() for x in s) == list(range(cycle))
-        for s, at in schedule.items():
-            assert len(at) == slots[s]
-            given = 0
-            for t in range(cycle + 1):
-                assert abs(given * cycle - slots[s] * t) < cycle
-                given += t in at
-
-
-def test_phases_place_every_block_once():
-    blocks = {"a": 5000, "b": 17, "c": 1}
-    plan = phases(blocks, {"a": 1, "b": 5, "c": 5})
-    for s, n in blocks.items():
-        firsts = [first[s] for _, first, _ in plan if s in first]
-        assert firsts[0] == 0 and firsts == sorted(set(firsts)) and firsts[-1] < n
+    weights = {f"s{i}": rng.random() ** 3 + 1e-4 for i in range(30)}
+    slots, total = whole_weights(weights), sum(weights.values())
+    assert all(abs(slots[s] / sum(slots.values()) - w / total) < 1e-5 for s, w in weights.items())
+    for n in (200, 600):
+        assert sum(map(len, cycle_schedule(whole_weights({f"s{i}": 0.25 for i in range(n)})).values())) == n
 
 
 def test_mixture(spark):
