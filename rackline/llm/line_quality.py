@@ -5,20 +5,19 @@ documents.  Normalised lines are hashed, and for each host and line the
 distinct documents that hold it are counted.  Lines above the limit are taken
 out, and a document that keeps too few of its words is rejected.
 
-Copies of one document are one document here, else a much-copied text would
+Copies of one document are no further documents, else a much-copied text would
 pass for a template; removing copies is the task of deduplication.  A page
 made from a template has lines of its own, however few; an edited copy has only
-variants of the other's lines.  So a document counts if it has words in lines
-without a counterpart in each longer document counted for the same line.  As
-more than the limit need not be told apart, a task remembers few documents a line.
+variants of lines that many texts hold.  So a text counts as a document if it
+has words in rare lines that are no variants of frequent ones.  This is a
+property of the set of texts, whatever their order or partitioning.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,6 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.taskcontext import TaskContext
 
 from rackline.llm.batches import small_batches
 from rackline.operators.joins import checked_broadcast
@@ -35,28 +33,16 @@ from rackline.session import cut_lineage
 WINDOW = 8
 # Word pairs that stand for a line when variants are looked for.
 MARKS = 8
-# Words in lines without a counterpart that make another document.
-OWN_WORDS = 5
-# Documents that a task remembers over all lines before it hands them on.
-MAX_REMEMBERED = 20_000
-# Partial results of a line that one call merges.
-FAN_IN = 32
 _SYMBOLS = re.compile(r"[#*$%&|<>]")
 _DIGITS = re.compile(rb"[0-9]+")
 
 LINES = T.ArrayType(T.StructType([
-    T.StructField("hash", T.LongType()), T.StructField("words", T.IntegerType()), T.StructField("marks", T.BinaryType())]))
-ARROW_LINES = pa.list_(pa.struct([("hash", pa.int64()), ("words", pa.int32()), ("marks", pa.binary())]))
+    T.StructField("hash", T.LongType()), T.StructField("words", T.IntegerType()), T.StructField("marks", T.ArrayType(T.IntegerType()))]))
+ARROW_LINES = pa.list_(pa.struct([("hash", pa.int64()), ("words", pa.int32()), ("marks", pa.list_(pa.int32()))]))
 MEASURES = T.StructType([
     *(T.StructField(n, T.LongType()) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
     T.StructField("lines", LINES),
 ])
-# Documents told apart for a line; ``lines`` is null once they exceed the limit.
-HOLDERS = T.StructType([
-    T.StructField("host", T.StringType()), T.StructField("hash", T.LongType()), T.StructField("part", T.IntegerType()),
-    T.StructField("lines", LINES),
-])
-ARROW_HOLDERS = pa.schema([("host", pa.string()), ("hash", pa.int64()), ("part", pa.int32()), ("lines", ARROW_LINES)])
 
 
 @dataclass(frozen=True)
@@ -64,12 +50,15 @@ class LineLimits:
     """When a line is boilerplate and a document depleted.
 
     A line of any length is boilerplate if more than ``max_documents``
-    distinct documents of a host hold it.  A document is depleted if less than
-    ``min_share_left`` of its words remain without such lines.
+    distinct documents of a host hold it; a text is one if ``own_words`` or
+    more stand in lines that neither recur nor vary ones that do.  A document is
+    depleted if less than ``min_share_left`` of its words remain without
+    boilerplate.
     """
 
     max_documents: int = 20
     min_share_left: float = 0.3
+    own_words: int = 5
 
 
 def repeated_words(one: np.ndarray) -> int:
@@ -97,11 +86,11 @@ def repeated_words(one: np.ndarray) -> int:
     return covered
 
 
-def line_marks(one: np.ndarray) -> bytes:
+def line_marks(one: np.ndarray) -> np.ndarray:
     """The least hashes of a line's word pairs, 32 bits each; a single word stands for itself."""
     pairs = one[:-1] * np.uint64(0x9E3779B97F4A7C15) + one[1:] if len(one) > 1 else one
     mixed = (pairs * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(32)).astype(np.uint32)
-    return (np.partition(mixed, MARKS)[:MARKS] if len(mixed) > MARKS else mixed).tobytes()
+    return (np.partition(mixed, MARKS)[:MARKS] if len(mixed) > MARKS else mixed).view(np.int32)
 
 
 def measure(text: str) -> tuple:
@@ -129,112 +118,39 @@ def measure(text: str) -> tuple:
     return len(words), chars, len(_SYMBOLS.findall(text)), duplicates, repeated_words(one), list(lines.values())
 
 
-class Holder:
-    """A document that holds a line, as the hashes, words and marks of all its lines."""
-
-    def __init__(self, lines: list[dict]):
-        self.lines = lines
-        self.size = sum(x["words"] for x in lines)
-
-    @cached_property
-    def hashes(self) -> set[int]:
-        return {x["hash"] for x in self.lines}
-
-    @cached_property
-    def marks(self) -> set[int]:
-        return set(memoryview(b"".join(x["marks"] for x in self.lines)).cast("I"))
-
-    def adds_to(self, other: Holder) -> bool:
-        """Whether enough words stand in lines of which ``other`` has no variant.
+def boilerplate(rows: DataFrame, limits: LineLimits) -> DataFrame:
+    """``lines_key`` and ``removed``, the words that each text has in boilerplate lines.
 
-        A variant shares a quarter of the marks or more.
-        """
-        own = 0
-        for line in self.lines:
-            if line["hash"] not in other.hashes:
-                marks = memoryview(line["marks"]).cast("I")
-                if 4 * sum(m in other.marks for m in marks) < len(marks):
-                    own += line["words"]
-                    if own >= OWN_WORDS:
-                        return True
-        return False
-
-
-def tell_apart(found: list[Holder], new: Holder, compared: dict[int, bool]) -> list[Holder]:
-    """``found`` and ``new`` without those that add nothing to a longer one.
-
-    ``compared`` remembers the outcomes for ``new``, which may hold many lines.
+    ``rows`` has ``lines_key``, ``host`` and ``lines`` of every row.  Only the
+    hashes of all lines are shuffled to find the frequent ones; whole sets of
+    lines follow for texts that hold such a line.
     """
-    rest = []
-    for old in found:
-        if id(old) not in compared:
-            compared[id(old)] = new.adds_to(old) if new.size <= old.size else old.adds_to(new)
-        if compared[id(old)]:
-            rest.append(old)
-        elif new.size <= old.size:
-            return found
-    return [*rest, new]
-
-
-def _holder_rows(found: dict[tuple[str, int], list[Holder] | None], part: int) -> pa.RecordBatch:
-    rows = [{"host": host, "hash": line, "part": part, "lines": h and h.lines}
-            for (host, line), holders in found.items() for h in ([None] if holders is None else holders)]
-    return pa.RecordBatch.from_pylist(rows, ARROW_HOLDERS)
-
-
-def _first_holders(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """Rows of ``HOLDERS`` from batches of host, lines and the shared ones among them."""
-    part, found, remembered = TaskContext.get().partitionId(), {}, 0
-    for batch in batches:
-        for i in range(batch.num_rows):
-            host, lines, shared = (c[i].as_py() for c in batch.columns)
-            new, compared = Holder(lines), {}
-            for line in shared:
-                before = found.get((host, line), [])
-                if before is not None:
-                    after = tell_apart(before, new, compared)
-                    found[host, line] = after if len(after) <= limit else None
-                    remembered += len(after) - len(before)
-            if remembered > MAX_REMEMBERED:
-                yield _holder_rows(found, part)
-                found, remembered = {}, 0
-    yield _holder_rows(found, part)
-
-
-def _merged_holders(table: pa.Table, limit: int) -> pa.Table:
-    """The rows of one line and part as a single result."""
-    found: list[Holder] | None = []
-    if table["lines"].null_count:
-        found = None
-    else:
-        for lines in table["lines"]:
-            found = tell_apart(found, Holder(lines.as_py()), {})
-            if len(found) > limit:
-                found = None
-                break
-    host, line, part = (table[n][0].as_py() for n in ("host", "hash", "part"))
-    return pa.Table.from_batches([_holder_rows({(host, line): found}, part)])
-
-
-def boilerplate_lines(texts: DataFrame, shared: DataFrame, limit: int) -> DataFrame:
-    """``host`` and ``hash`` of the lines that more than ``limit`` distinct documents hold.
-
-    ``texts`` has ``lines_key``, ``host`` and ``lines``, and ``shared`` the
-    ``lines_key`` and ``hash`` of the lines in question.  Partial results are
-    merged a few at a time, so that no task gets all documents of a line.
-    """
-    holding = shared.groupBy("lines_key").agg(F.collect_list("hash").alias("shared"))
-    holders = cut_lineage(
-        texts.join(holding, "lines_key").select("host", "lines", "shared")
-        .mapInArrow(lambda batches: _first_holders(batches, limit), HOLDERS), "holders")
-    parts = (holders.agg(F.max("part")).first()[0] or 0) + 1
-    while True:
-        parts = -(-parts // FAN_IN)
-        holders = cut_lineage(
-            holders.withColumn("part", F.floor(F.col("part") / FAN_IN).cast("int")).groupBy("host", "hash", "part")
-            .applyInArrow(lambda table: _merged_holders(table, limit), HOLDERS), "holders")
-        if parts == 1:
-            return holders.where("lines is null").select("host", "hash")
+    texts = rows.select("lines_key", F.transform("lines", lambda x: F.xxhash64("host", x["hash"])).alias("line"))
+    frequent = checked_broadcast(cut_lineage(
+        texts.dropDuplicates(["lines_key"]).select(F.explode("line").alias("line")).groupBy("line").count()
+        .where(F.col("count") > limits.max_documents).select("line"), "frequent_lines"))
+    holding = cut_lineage(
+        texts.select("lines_key", F.explode("line").alias("line")).join(frequent, "line", "left_semi")
+        .select("lines_key").distinct(), "holding")
+    held = cut_lineage(
+        rows.join(checked_broadcast(holding), "lines_key", "left_semi").dropDuplicates(["lines_key"]), "held_lines")
+    lines = held.select("lines_key", "host", F.inline("lines")).withColumn("line", F.xxhash64("host", "hash"))
+    shared = lines.join(frequent, "line", "left_semi")
+    marks = checked_broadcast(cut_lineage(
+        shared.select("host", F.explode("marks").alias("mark")).distinct().withColumn("known", F.lit(1)), "marks"))
+    # A rare line is a variant if frequent lines have half of its marks or more.
+    rare = (
+        lines.join(frequent, "line", "left_anti").select("lines_key", "line", "words", "host", F.explode("marks").alias("mark"))
+        .join(marks, ["host", "mark"], "left").groupBy("lines_key", "line")
+        .agg(F.max("words").alias("words"), F.count("*").alias("marks"), F.count("known").alias("known"))
+    )
+    documents = cut_lineage(
+        rare.where("2 * known < marks").groupBy("lines_key").agg(F.sum("words").alias("own"))
+        .where(F.col("own") >= limits.own_words).select("lines_key"), "documents")
+    common = cut_lineage(
+        shared.join(checked_broadcast(documents), "lines_key", "left_semi").groupBy("line").count()
+        .where(F.col("count") > limits.max_documents).select("line"), "boilerplate")
+    return shared.join(checked_broadcast(common), "line", "left_semi").groupBy("lines_key").agg(F.sum("words").alias("removed"))
 
 
 def _measured(docs: DataFrame, id_column: str, text_column: str, host_column: str) -> DataFrame:
@@ -268,22 +184,8 @@ def judge_quality(docs: DataFrame, limits: LineLimits = LineLimits(), id_column:
     measured = cut_lineage(_measured(docs, id_column, text_column, host_column), "measured")
     # Which lines a text loses depends on its host and its lines alone, so a
     # set of lines is looked up once however many copies have it.
-    lines_key = F.xxhash64("key.host", "lines.hash", "lines.words").alias("lines_key")
-    texts = cut_lineage(
-        measured.where(F.size("lines") > 0).select(lines_key, "key.host", "lines").dropDuplicates(["lines_key"]), "texts")
-    # Few lines stand in so many texts; only for these are copies told from documents.
-    frequent = cut_lineage(
-        texts.select("host", F.explode("lines.hash").alias("hash")).groupBy("host", "hash").count()
-        .where(F.col("count") > limits.max_documents).select("host", "hash"), "frequent_lines")
-    shared = cut_lineage(
-        texts.select("lines_key", "host", F.explode(F.arrays_zip("lines.hash", "lines.words")).alias("line"))
-        .select("lines_key", "host", F.col("line.hash").alias("hash"), F.col("line.words").alias("words"))
-        .join(checked_broadcast(frequent), ["host", "hash"], "left_semi"), "shared_lines")
-    common = boilerplate_lines(texts, shared, limits.max_documents)
-    removed = (
-        shared.join(checked_broadcast(common), ["host", "hash"], "left_semi")
-        .groupBy("lines_key").agg(F.sum("words").alias("removed"))
-    )
+    lines_key = F.xxhash64("key.host", "lines").alias("lines_key")
+    removed = boilerplate(measured.where(F.size("lines") > 0).select(lines_key, "key.host", "lines"), limits)
     left = F.col("n_words") - F.coalesce("removed", F.lit(0))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     depleted = left < limits.min_share_left * F.col("n_words")

@@ -86,3 +86,35 @@ def test_a_long_notice_is_boilerplate(spark):
     kept = {r["doc_id"]: r["kept"] for r in judge_quality(
         spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
     assert kept == {i: i >= 100 for i, _, _ in rows}
+
+
+def test_the_verdict_does_not_depend_on_the_partitioning(spark):
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choices("abcdefghijk", k=6))
+    fresh = lambda n: " ".join(word() for _ in range(n))
+    chorus = [fresh(7).split() for _ in range(6)]
+    rows = []
+    for i in range(400):  # made-up texts between copy and template: some lines edited a little or much, some added
+        lines = [list(x) for x in chorus]
+        for line in rng.sample(lines, rng.randint(0, 3)):
+            for at in rng.sample(range(7), rng.randint(1, 6)):
+                line[at] = word()
+        rows.append((i, "\n".join([*map(" ".join, lines), fresh(rng.choice([0, 0, 2, 6, 30]))]), "ab"[i % 2]))
+    verdicts = []
+    for parts in (1, 3, 40):
+        rng.shuffle(rows)
+        docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(parts)
+        verdicts.append(sorted((r["doc_id"], r["kept"], r["n_words_left"]) for r in judge_quality(docs).collect()))
+    assert verdicts[0] == verdicts[1] == verdicts[2]
+    assert 0 < sum(kept for _, kept, _ in verdicts[0]) < 400
+
+
+def test_a_text_of_very_many_shared_lines(spark):
+    rng = random.Random(8)
+    fresh = lambda n: " ".join("".join(rng.choices("abcdefghijk", k=6)) for _ in range(n))
+    listing = [fresh(4) for _ in range(5000)]
+    rows = [(i, "\n".join([*listing, fresh(9)]), "a") for i in range(30)]
+    rows.append((99, "\n".join([*listing, fresh(20_000)]), "a"))
+    kept = {r["doc_id"]: r["kept"] for r in judge_quality(
+        spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(8)).collect()}
+    assert kept == {i: i == 99 for i, _, _ in rows}
