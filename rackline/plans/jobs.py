@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackline.functions.dates import DEFAULT_AS_OF
-from rackline.operators import catalog, prices, quality, stock
+from rackline.operators import catalog, contacts, prices, quality, stock
 from rackline.operators.dedupe import dedupe_receipt_lines as _dedupe_lines
 from rackline.operators.sales import line_amounts as _line_amounts
 from rackline.operators.sales import trailing_window_lines as _trailing_window_lines
@@ -351,6 +351,11 @@ def audit_contacts(spark: SparkSession, root: str) -> DataFrame:
     return insights.audit_contacts(_tables(spark, root))
 
 
+def merge_duplicate_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customers registered more than once, and the one to keep for each person."""
+    return contacts.merge_duplicate_customers(_tables(spark, root))
+
+
 def audit_histories(spark: SparkSession, root: str) -> DataFrame:
     """Stored price and stock changes that don't add up or don't lead to today's values."""
     return insights.audit_histories(_tables(spark, root))
