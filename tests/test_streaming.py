@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from rackline.operators import stock
-from rackline.streaming import runner
+from rackline.streaming import runner, takings
 from rackline.streaming.stateful import PRICE_OUT
 from tests.builders import money, rows, shop, ts
 
@@ -85,3 +87,34 @@ def test_product_totals_stream_counts_each_line_once(spark, scratch_dir):
     got = rows(runner.read_totals(spark, sink, "product_id long, units_sold long, revenue decimal(22,2)", "product_id"), ["product_id"])
     want = [(r[0], r[5], r[6]) for r in rows(sales.product_sales(t), ["product_id"])]
     assert got == want
+
+
+def test_takings_follow_receipts_and_lines_in_any_order(spark, scratch_dir):
+    receipts = [(1, 7, None, ts("2025-01-01 10:00:00")), (2, 7, None, ts("2025-01-01 23:59:59")), (3, 7, None, None),
+                (4, 7, None, ts("2025-01-02 00:00:00")), (5, 7, None, ts("2025-01-02 00:00:00"))]
+    lines = [(1, 1, 1, money(2), 3, None), (2, 1, 99, money(5), 1, money(9)), (3, 2, 1, money(4), 1, None),
+             (4, 3, 1, money(1), 1, None), (5, 4, 1, money(1), 0, None), (6, 77, 1, money(1), 1, None),
+             (7, 5, 1, money(8), 2, None), (8, 1, 1, money(1), 1, None)]
+    t = shop(spark, receipts=receipts, receipt_lines=lines)
+    tills = spark.createDataFrame([(1, 4, "store"), (2, 4, "store"), (3, 6, None)], "receipt_id long, till_id long, channel string")
+    # Lines before their receipt, a receipt before its lines, a line delivered in both runs, a late line of a counted receipt.
+    arrivals = [([1, 2, 3, 7], [2, 3, 4]), ([1, 4, 5, 6, 8], [1, 5])]
+    sink, ck = f"{scratch_dir}/sink", f"{scratch_dir}/ck"
+    for run, (line_ids, receipt_ids) in enumerate(arrivals):
+        t["receipt_lines"].where(F.col("line_id").isin(line_ids)).coalesce(1).write.parquet(f"{scratch_dir}/lines/{run}")
+        t["receipts"].where(F.col("receipt_id").isin(receipt_ids)).coalesce(1).write.parquet(f"{scratch_dir}/receipts/{run}")
+        runner.start_till_takings(
+            runner.feed(spark, f"{scratch_dir}/lines/*", "receipt_lines", 1),
+            runner.feed(spark, f"{scratch_dir}/receipts/*", "receipts", 1), tills, sink, ck).awaitTermination()
+        got = sorted((str(r[0]), str(r[1]), str(r[2]), *map(int, r[3:])) for r in runner.read_takings(spark, sink).collect())
+        assert got == [[("4", "store", "2025-01-01", 1, 1, 4)], [
+            ("4", "store", "2025-01-01", 2, 6, 16), ("6", "None", "2026-01-01", 1, 1, 1), ("None", "None", "2025-01-02", 1, 2, 16)]][run]
+
+
+def test_a_repeated_batch_adds_nothing(spark, scratch_dir):
+    tills = spark.createDataFrame([(1, 4, "store")], "receipt_id long, till_id long, channel string")
+    sales = spark.sql("SELECT 1L AS receipt_id, DATE '2025-01-01' AS day, 1L AS receipts, 2L AS units_sold, 3.00BD AS revenue")
+    for batch in (0, 1, 1):
+        before = runner.read_takings(spark, scratch_dir, batch)
+        takings.add_sales(before, sales, tills).write.parquet(runner._attempt(scratch_dir, batch))
+    assert [tuple(map(int, r[3:])) for r in runner.read_takings(spark, scratch_dir).collect()] == [(2, 4, 6)]
