@@ -220,8 +220,8 @@ def check_stock(spark: SparkSession, root: str, allow_sellout: bool = False) ->
 
 def admit_sales(spark: SparkSession, root: str, output: str | None = None,
                 as_of: datetime = DEFAULT_AS_OF, allow_sellout: bool = False) -> DataFrame:
-    """In-order admission; publishes line outcomes, closing inventory and the
-    SALE ledger together."""
+    """In-order admission; publishes line outcomes and closing inventory, and
+    adds new SALE rows to the ledger, all together."""
     tables = _tables(spark, root)
     publication = Publication(spark, _out(spark, output, "admission"))
     outcomes = publication.write("line_outcomes", stock.admit_sales(tables, allow_sellout))
@@ -231,7 +231,7 @@ def admit_sales(spark: SparkSession, root: str, output: str | None = None,
             "inventory_id", "product_id", "stock"
         ),
     )
-    publication.write("stock_history", stock.ledger_rows(outcomes, tables["movement_types"], as_of))
+    publication.add("stock_history", stock.ledger_rows(outcomes, tables["movement_types"], as_of), "stock_change_id")
     publication.commit()
     return outcomes
 

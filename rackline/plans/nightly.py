@@ -1,10 +1,11 @@
 """The shop's nightly job: post the day's sales and prices, then refresh the reports.
 
 Everything that a night changes is published together as one version: the
-accepted lines, the stock ledger, inventory, price history and products, and
-what has been dealt with so far.  The next night starts from that version and
-takes only lines and price updates that it doesn't know yet, so a repeated run
-posts nothing twice.
+inventory and products, and what the night adds to the accepted lines, the
+stock ledger, the price history and the lists of what has been dealt with.
+The next night starts from there and takes only lines and price updates that
+aren't known yet, so a repeated run posts nothing twice, and no night writes
+the rows of earlier ones again.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from rackline.operators import prices, stock
 from rackline.operators.dedupe import dedupe_receipt_lines
 from rackline.plans.reports import dashboard_refresh
 from rackline.schemas import SHOP_TABLES
-from rackline.sinks.tables import Publication, current_version
+from rackline.sinks.tables import Publication, read_added
 from rackline.sources.tables import ShopTables
 
 
@@ -36,19 +37,10 @@ def nightly_close(spark: SparkSession, root: str, output: str, as_of: datetime =
 
     Each report is also written as a table of its own in the new version.
     """
-    version = current_version(spark, output)
-
-    def earlier(name: str) -> DataFrame | None:
-        return version and spark.read.parquet(f"{output.rstrip('/')}/{version}/{name}")
-
     def new(feed: DataFrame, name: str, key: str) -> DataFrame:
-        known = earlier(name)
+        known = read_added(spark, output, name)
         return feed.join(known.select(key), key, "left_anti").select(*feed.columns) if known else feed
 
-    def with_earlier(rows: DataFrame, name: str) -> DataFrame:
-        known = earlier(name)
-        return known.unionByName(rows) if known else rows
-
     current = ShopTables(spark, root, published=output)
     raw = ShopTables(spark, root)
     tables = _Ledgered({t: current[t] for t in SHOP_TABLES if t not in ("receipt_lines", "price_updates")})
@@ -61,17 +53,13 @@ def nightly_close(spark: SparkSession, root: str, output: str, as_of: datetime =
     priced = tables["receipt_lines"].join(accepted, "line_id").select(
         "line_id", "receipt_id", "product_id", "unit_price", "quantity", line_amount().alias("amount"))
     closing = stock.closing_from_outcomes(tables["inventory"], outcomes).select("inventory_id", "product_id", "stock")
-    published = {
-        "receipt_lines": with_earlier(priced, "receipt_lines"),
-        "inventory": closing,
-        "products": prices.apply_price_updates(tables),
-        "line_outcomes": with_earlier(outcomes, "line_outcomes"),
-        "stock_history": with_earlier(stock.ledger_rows(outcomes, tables["movement_types"], as_of), "stock_history"),
-        "price_history": with_earlier(prices.price_change_log(tables), "price_history"),
-        "applied_updates": with_earlier(tables["price_updates"].select("seq").distinct(), "applied_updates"),
-    }
-    written = {name: night.write(name, rows) for name, rows in published.items()}
-    view = _Ledgered({**tables, **{t: written[t] for t in ("receipt_lines", "inventory", "products")}})
-    report = dashboard_refresh(view, as_of, night.path("reports"), written["price_history"])
+    night.add("line_outcomes", outcomes)
+    night.add("stock_history", stock.ledger_rows(outcomes, tables["movement_types"], as_of))
+    night.add("applied_updates", tables["price_updates"].select("seq").distinct())
+    history = night.add("price_history", prices.price_change_log(tables))
+    view = _Ledgered({
+        **tables, "receipt_lines": night.add("receipt_lines", priced), "inventory": night.write("inventory", closing),
+        "products": night.write("products", prices.apply_price_updates(tables))})
+    report = dashboard_refresh(view, as_of, night.path("reports"), history)
     night.commit()
     return report

@@ -6,6 +6,10 @@ then adds a commit marker for that version under ``_commits``.  Readers take
 the newest committed version, so they see either the old or the new set of
 tables, never a mix.  Nothing is overwritten or deleted: a failed job leaves
 an uncommitted folder that readers ignore.
+
+Tables that only grow (sales, ledgers, histories) are not written anew: each
+version holds the rows that it adds, and readers take those of all committed
+versions together.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 COMMITS = "_commits"
+ADDED = "added"
 
 
 def cast_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
@@ -74,6 +79,17 @@ class Publication:
         df.write.mode("errorifexists").parquet(self.path(name))
         return self.spark.read.parquet(self.path(name))
 
+    def add(self, name: str, rows: DataFrame, key: str | None = None) -> DataFrame:
+        """Add rows to a growing table; returns the table with them.
+
+        With ``key``, rows whose key an earlier version added are left out.
+        """
+        earlier = read_added(self.spark, self.base, name)
+        if earlier is not None and key is not None:
+            rows = rows.join(earlier.select(key), key, "left_anti").select(*rows.columns)
+        new = self.write(f"{ADDED}/{name}", rows)
+        return new if earlier is None else earlier.unionByName(new)
+
     def commit(self) -> str:
         marker = self.spark.createDataFrame([(self.version,)], "version string")
         marker.coalesce(1).write.json(f"{self.base}/{COMMITS}/{self.version}")
@@ -116,18 +132,39 @@ def completed_children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(names)
 
 
+def committed_versions(spark: SparkSession, root: str) -> list[str]:
+    """All committed versions under ``root``, oldest first."""
+    return completed_children(spark, f"{root.rstrip('/')}/{COMMITS}")
+
+
 def current_version(spark: SparkSession, root: str) -> str | None:
     """The newest committed version under ``root``."""
-    committed = completed_children(spark, f"{root.rstrip('/')}/{COMMITS}")
+    committed = committed_versions(spark, root)
     return committed[-1] if committed else None
 
 
-def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The named table of the current published version."""
+def read_added(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """A growing table: what all committed versions added to it; None if none did."""
+    paths = [f"{root.rstrip('/')}/{version}/{ADDED}/{name}" for version in committed_versions(spark, root)]
+    paths = [path for path in paths if path_exists(spark, path)]
+    return spark.read.parquet(*paths) if paths else None
+
+
+def find_published(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The named table as of the newest committed version; None if it isn't published."""
     version = current_version(spark, root)
     if version is None:
-        raise FileNotFoundError(f"nothing published under {root}")
-    return spark.read.parquet(f"{root.rstrip('/')}/{version}/{name}")
+        return None
+    path = f"{root.rstrip('/')}/{version}/{name}"
+    return spark.read.parquet(path) if path_exists(spark, path) else read_added(spark, root, name)
+
+
+def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The named table as of the newest committed version."""
+    found = find_published(spark, root, name)
+    if found is None:
+        raise FileNotFoundError(f"no table {name} published under {root}")
+    return found
 
 
 def bulk_append(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from rackline.schemas import SCHEMAS, SHOP_TABLES
-from rackline.sinks.tables import current_version, path_exists
+from rackline.sinks.tables import find_published
 
 
 class SchemaMismatch(ValueError):
@@ -151,11 +151,9 @@ class ShopTables:
         return self._cache[name]
 
     def _published(self, name: str) -> DataFrame | None:
-        version = self.published and current_version(self.spark, self.published)
-        path = f"{str(self.published).rstrip('/')}/{version}/{name}"
-        if not version or not path_exists(self.spark, path):
+        found = self.published and find_published(self.spark, self.published, name)
+        if not found:
             return None
-        found = self.spark.read.parquet(path)
         check_schema(name, found.schema, SCHEMAS[name])
         return found
 

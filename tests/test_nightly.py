@@ -6,7 +6,7 @@ import os
 
 from rackline.plans.nightly import nightly_close
 from rackline.schemas import SHOP_TABLES
-from rackline.sinks.tables import read_published
+from rackline.sinks.tables import ADDED, committed_versions, read_published
 from tests.builders import money, rows, shop, ts
 
 
@@ -41,3 +41,9 @@ def test_nights_continue_and_repeat_safely(spark, scratch_dir):
     report, stock, ledger, prices = seen[2]
     assert report["top_products", "Tee"] == money(30) and report["latest_price_changes", "Tee"] == money(-3)
     assert (stock, ledger, prices) == ([(3,)], [(1, 6), (3, 4)], [(1, money(10)), (2, money(12))])
+    # The third night, the first with new rows, wrote these alone.
+    versions = committed_versions(spark, out)
+    added = {name: [spark.read.parquet(f"{out}/{v}/{ADDED}/{name}").count() for v in versions]
+             for name in ("receipt_lines", "line_outcomes", "stock_history", "price_history", "applied_updates")}
+    assert added == {"receipt_lines": [1, 0, 1, 0], "line_outcomes": [2, 0, 1, 0], "stock_history": [1, 0, 1, 0],
+                     "price_history": [1, 0, 1, 0], "applied_updates": [1, 0, 1, 0]}
