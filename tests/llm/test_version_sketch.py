@@ -7,10 +7,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from rackline.llm.version_sketch import compare_versions, differing_digests, fingerprint, paragraph_digests
+from rackline.llm.version_sketch import (
+    _differences, compare_versions, compared_fingerprints, fingerprint, fingerprint_text, paragraph_digests,
+)
 
 
-def test_recovers_exactly_the_differing_digests(spark):
+def test_counts_exactly_the_differing_digests(spark):
     rng = random.Random(12)
     rows = []
     for i in range(300):
@@ -18,9 +20,35 @@ def test_recovers_exactly_the_differing_digests(spark):
         own = [[rng.getrandbits(64) - 2**63 for _ in range(rng.choice([0, 1, 2, 7, 50]))] for _ in range(2)]
         rows.append((i, shared + own[0], own[1] + shared[::-1]))
     df = spark.createDataFrame(rows, "i int, a array<bigint>, b array<bigint>")
-    got = {r["i"]: r["d"] for r in df.select("i", differing_digests(F.col("a"), F.col("b")).alias("d")).collect()}
+    a, b = F.col("a"), F.col("b")
+    got = {r["i"]: r for r in df.select(
+        "i", _differences(a, b).alias("all"), compared_fingerprints(fingerprint(a), fingerprint(b)).alias("small")).collect()}
+    small = 0
     for i, a, b in rows:
-        assert sorted(got[i]) == sorted(set(a) ^ set(b))
+        count = len(set(a) ^ set(b))
+        assert got[i]["all"] == count
+        # Fingerprints alone settle small differences, and never give a wrong number.
+        assert got[i]["small"] in (None, count)
+        small += got[i]["small"] is not None
+        assert got[i]["small"] is not None or count > 1
+    assert small > 60
+
+
+def test_likeness_of_half_edited_texts_equals_shared_paragraphs(spark):
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choices("aeinrst", k=rng.randint(2, 9)))
+    rows = []
+    for i in range(200):  # invented words, many texts short and without sentence ends
+        words = [word() for _ in range(rng.choice([9, 15, 40, 400]))]
+        text = " ".join(words)
+        rows.append((i, text, text[:len(text) // 2] + " ".join(word() for _ in words)))
+    df = spark.createDataFrame(rows, "i int, text string, edited string")
+    digests = {r["i"]: (set(r["a"]), set(r["b"])) for r in df.select(
+        "i", paragraph_digests(F.col("text")).alias("a"), paragraph_digests(F.col("edited")).alias("b")).collect()}
+    got = {r["i"]: r["near"] for r in compare_versions(df, "text", {"edited": "near"}).collect()}
+    for i, (a, b) in digests.items():
+        assert abs(got[i] - (1 - len(a ^ b) / (len(a) + len(b)))) < 1e-12
+    assert sum(near == 0 for near in got.values()) < 4
 
 
 def test_versions_of_texts(spark):
@@ -43,9 +71,10 @@ def test_versions_of_texts(spark):
     assert compare_versions(df.limit(0), "text", {"new": "n"}).count() == 0
 
 
-@pytest.mark.parametrize("text, count", [("", 0), (" \n\n", 0), ("a", 1), ("a\nb\na", 2), ("One. Two. Three.", 1),
-                                         ("x" * 150 + ". " + "y" * 20, 2)])
+@pytest.mark.parametrize("text, count", [
+    ("", 0), (" \n\n", 0), ("a", 1), ("a\nb\na", 2), ("One word, two words, three.", 2), ("x" * 350 + ". " + "y" * 20, 3)])
 def test_paragraphs(spark, text, count):
+    digests = paragraph_digests(F.col("t"))
     row = spark.createDataFrame([(text,)], "t string").select(
-        paragraph_digests(F.col("t")).alias("d"), fingerprint(paragraph_digests(F.col("t"))).alias("f")).first()
-    assert len(row["d"]) == count and len(row["f"]) == 12 * 20
+        digests.alias("d"), fingerprint_text(fingerprint(digests)).alias("f")).first()
+    assert len(row["d"]) == count and len(row["f"]) == 8 + 12 * 32 and int(row["f"][:8], 16) == count
