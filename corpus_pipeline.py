@@ -71,11 +71,12 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> D
 def order_mixture(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, in files whose order follows the target shares of the sources.
 
-    Rows without an id come last.
+    Rows without an id come last, spread over many slots.
     """
     places = cut_lineage(
         mix_sources(docs, SOURCE_WEIGHTS, BLOCK_CHARS).select("doc_id", "slot", "place").dropDuplicates(["doc_id"]), "places")
-    placed = docs.join(checked_broadcast(places), "doc_id", "left").withColumn("slot", F.coalesce("slot", F.lit(2**62)))
+    placed = docs.join(checked_broadcast(places), "doc_id", "left").withColumn(
+        "slot", F.coalesce("slot", 2**62 + F.pmod(F.xxhash64("text"), F.lit(2**20))))
     return placed.repartitionByRange("slot").sortWithinPartitions("slot", "place").select(docs.columns)
 
 
