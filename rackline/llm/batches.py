@@ -2,13 +2,26 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
 
 # Characters handed over at a time, unless a single text has more.
-BATCH_CHARS = 8_000_000
+BATCH_CHARS = 4_000_000
+
+
+def return_memory() -> None:
+    """Give memory that Arrow and the C library hold for later use back to the system.
+
+    Workers stay alive between tasks, and what they keep is missing elsewhere
+    on the machine.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], chars: int = BATCH_CHARS) -> Iterator[tuple[pa.Array, list[str]]]:
@@ -16,8 +29,6 @@ def small_batches(batches: Iterable[pa.RecordBatch], chars: int = BATCH_CHARS) -
 
     Spark bounds a batch by its rows and bytes; what a task makes of a text
     can take many times the text's size, so batches are cut smaller here.
-    Arrow's unused memory goes back to the system at the end, since workers
-    stay alive between tasks.
     """
     for batch in batches:
         keys, texts = batch.column(0), batch.column(1)
@@ -30,4 +41,4 @@ def small_batches(batches: Iterable[pa.RecordBatch], chars: int = BATCH_CHARS) -
             total += size
         if start < len(sizes):
             yield keys.slice(start), [t or "" for t in texts.slice(start).to_pylist()]
-    pa.default_memory_pool().release_unused()
+    return_memory()

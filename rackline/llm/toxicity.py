@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rackline.llm.batches import small_batches
+from rackline.llm.batches import return_memory, small_batches
 
 # Insults and slurs on people's worth, one voter for each list.
 LEXICONS = {
@@ -236,7 +236,7 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
         scorer = model.scorer()
         for texts in batches:
             yield pd.Series(scorer(["" if t is None else t for t in texts]), dtype="float64")
-        pa.default_memory_pool().release_unused()
+        return_memory()
 
     return score(text)
 
