@@ -41,19 +41,20 @@ def rotate_perspectives(turns: DataFrame, turns_per_segment: int = TURNS_PER_SEG
     a null turn number counts as 0, a null text is empty, and rows with a
     null dialogue id form one dialogue.
     """
-    said = turns.select(
+    rows = turns.select(
         F.col(id_column).alias("_id"), F.coalesce(F.col(turn_column).cast("long"), F.lit(0)).alias("turn"),
         F.coalesce(role_column, F.lit("unknown")).alias("role"), F.coalesce(text_column, F.lit("")).alias("said"),
-    ).distinct()
+    )
     segments = (
-        said.groupBy("_id", F.floor(F.col("turn") / turns_per_segment).alias("segment"))
+        rows.distinct().groupBy("_id", F.floor(F.col("turn") / turns_per_segment).alias("segment"))
         .agg(F.array_sort(F.collect_list(F.struct("turn", "role", "said"))).alias("own_turns"))
     )
     # Turns are reduced to one row per role before a dialogue's roles meet.
-    roles = said.groupBy(F.col("_id").alias("_of"), "role").agg(F.min(F.struct("turn", "role", "said")).alias("first"))
+    roles = rows.groupBy(F.col("_id").alias("_of"), "role").agg(
+        F.min(F.when(F.col("role") == SYSTEM, F.struct("turn", "role", "said"))).alias("first"))
     dialogues = roles.groupBy("_of").agg(
         F.collect_list(F.when(F.col("role") != SYSTEM, F.col("role"))).alias("speakers"),
-        F.min(F.when(F.col("role") == SYSTEM, F.col("first"))).alias("opening"))
+        F.min("first").alias("opening"))
     opened = F.when(F.col("opening").isNull() | F.array_contains("own_turns", F.col("opening")), F.col("own_turns")).otherwise(
         F.concat(F.array("opening"), "own_turns"))
     seen = segments.join(dialogues, F.col("_id").eqNullSafe(F.col("_of"))).select(
