@@ -2,7 +2,8 @@
 
 Pages of a site that lie next to each other by path share a template.  Their
 text lines are aligned by a longest common subsequence, and what both have is
-deleted.  Two things temper that: lines inside a page's own article are never
+deleted.  A copy would delete the whole page, so the neighbour is the nearest
+page with another text.  Two things temper that: lines inside a page's own article are never
 deleted, since neighbours may carry the same story, and what markup declares
 to be a menu, header, footer, sidebar, notice, advert, form or comment is
 left out also where the neighbour has a different one.
@@ -178,13 +179,19 @@ def _nearest(page: _Page, before: _Page | None, after: _Page | None) -> list[Lin
     return max(near, key=agreement).lines if near else None
 
 
+def _compared_alike(page: _Page, other: _Page) -> bool:
+    """Whether two pages of a host have one text and so need the same neighbours; with an article none is needed."""
+    return page.host == other.host and page.lines == other.lines and not any(x.main and not x.aside for x in page.lines)
+
+
 def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",
                  html_column: str = "html") -> DataFrame:
     """``text`` and ``n_chars`` (its code points) of every page, beside its id and URL.
 
     Pages are sorted by host and path over the whole cluster; a large host
-    spreads over many tasks, and each task holds three pages at a time.  A
-    page without a neighbour on its host, or with a null URL, is judged by
+    spreads over many tasks.  Each task holds the text of three pages at a
+    time, and the ids and URLs of copies that wait for the next other page.
+    A page without a neighbour on its host, or with a null URL, is judged by
     its markup alone.  A null or empty page has an empty text, repeated rows
     each give a row, an empty table gives none.
     """
@@ -215,16 +222,23 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
                  pa.array([r[2] for r in rows], pa.string()), pa.array([len(r[2]) for r in rows], pa.int64())],
                 names=schema.names)
 
-        before = current = None
-        for after in _then_none(read(batches)):
-            if current:
-                text = main_text(current.lines, _nearest(current, before, after))
-                rows.append((current.key, current.url, text))
-                size += len(text)
-                if size > 8_000_000 or len(rows) >= 5000:
-                    yield batch()
-                    rows, size = [], 0
-            before, current = current, after
+        before = None
+        waiting: list[_Page] = []  # neighbours with one text
+        for page in _then_none(read(batches)):
+            if waiting and not (page and _compared_alike(page, waiting[0])):
+                texts: dict[int, str] = {}
+                for held in waiting:
+                    near = _nearest(held, before, page)
+                    if id(near) not in texts:
+                        texts[id(near)] = main_text(held.lines, near)
+                    rows.append((held.key, held.url, texts[id(near)]))
+                    size += len(rows[-1][2])
+                    if size > 8_000_000 or len(rows) >= 5000:
+                        yield batch()
+                        rows, size = [], 0
+                before, waiting = waiting[-1], []
+            if page:
+                waiting.append(page._replace(lines=waiting[0].lines) if waiting else page)
         if rows:
             yield batch()
 

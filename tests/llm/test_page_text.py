@@ -37,6 +37,16 @@ def test_pages(spark):
     assert {r["page_id"]: r["url"] for r in got}[4] == "https://B.example/p/2"
 
 
+def test_copies_are_compared_with_another_page(spark):
+    texts = ["Blue."] * 3 + ["Red."] + ["Green."] * 2
+    pages = [(i, f"http://a.example/{i}", PLAIN.format(site="a", body=t)) for i, t in enumerate(texts)]
+    pages += [(10 + i, f"http://b.example/{i}", PLAIN.format(site="b", body="Only copies.")) for i in range(2)]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in extract_text(frame).collect()}
+    assert [got[i] for i in range(6)] == texts
+    assert got[10] == got[11] == "Site b\nHome | News\nOnly copies.\nAll about us"
+
+
 def test_empty_table(spark):
     assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
