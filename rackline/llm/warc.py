@@ -289,10 +289,17 @@ def archive_pages(pages: DataFrame, path: str, least_bytes: int = 100, id_column
 
 
 def archived_pages(spark: SparkSession, path: str, id_column: str = "page_id", id_type: str = "long") -> DataFrame:
-    """What an archive of pages says of each page: size and digest of its payload, and what it revisits."""
+    """What an archive of pages holds for each page: size and digest of its payload, and what it revisits.
+
+    Size and digest of a response are taken from the payload as stored, so
+    that a damaged or shortened one shows; a revisit has no payload of its
+    own, and its header tells them.
+    """
     page = lambda c: F.nullif(F.regexp_extract(c, "^<urn:page:(.*)>$", 1), F.lit("")).cast(id_type)
-    return read_archives(spark, path, payload=False).where(F.col("record_type").isin("response", "revisit")).select(
-        page("record_id").alias(id_column), "payload_bytes",
-        F.regexp_replace("payload_digest", "^sha256:", "").alias("payload_digest"), "record_type",
-        page("refers_to").alias("refers_to"),
+    stored = F.col("record_type") == "response"
+    return read_archives(spark, path).where(F.col("record_type").isin("response", "revisit")).select(
+        page("record_id").alias(id_column),
+        F.when(stored, F.octet_length("payload").cast("long")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+        F.when(stored, F.sha2("payload", 256)).otherwise(F.regexp_replace("payload_digest", "^sha256:", "")).alias("payload_digest"),
+        "record_type", page("refers_to").alias("refers_to"),
     )

@@ -8,7 +8,7 @@ from hashlib import sha256
 
 from pyspark.sql import functions as F
 
-from rackline.llm.warc import HEADERS, archive_pages, archived_pages, read_archives, read_records
+from rackline.llm.warc import HEADERS, archive_pages, archived_pages, read_archives, read_records, record_bytes
 
 LONG = "<p>" + "é" * 60 + "</p>"
 
@@ -30,6 +30,16 @@ def test_round_trip(spark, scratch_dir):
     assert payload == {f"<urn:page:{i}>": (h or "").encode() for i, _, h in rows if h != LONG or i == 3}
 
 
+def test_damaged_payloads_show(spark, scratch_dir):
+    # Made-up damage: the stored payload is shorter than the record's headers say.
+    row = {"record_type": "response", "record_id": "<urn:page:1>", "target_uri": "u", "record_date": None, "refers_to": None,
+           "payload_digest": "sha256:" + sha256(b"whole payload").hexdigest(), "payload_bytes": 13, "payload": b"whole"}
+    with open(f"{scratch_dir}/cut.warc", "wb") as file:
+        file.write(record_bytes(row))
+    found = archived_pages(spark, f"{scratch_dir}/cut.warc").first()
+    assert (found["payload_bytes"], found["payload_digest"]) == (5, sha256(b"whole").hexdigest())
+
+
 def test_header_predicates_reach_the_reader(spark, scratch_dir):
     path = f"{scratch_dir}/pages"
     pages = [(i, f"http://{'ab'[i % 2]}.example/{i}", LONG if i < 5 else f"{i}" * 200) for i in range(20)]
