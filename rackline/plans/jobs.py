@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from rackline.functions.dates import DEFAULT_AS_OF
 from rackline.operators import catalog, contacts, prices, quality, stock
 from rackline.operators.dedupe import dedupe_receipt_lines as _dedupe_lines
+from rackline.operators.price_versions import price_history_two_times as _price_history_two_times
 from rackline.operators.sales import line_amounts as _line_amounts
 from rackline.operators.sales import trailing_window_lines as _trailing_window_lines
-from rackline.plans import feeds, insights, reports, sales
+from rackline.plans import feeds, histories, insights, reports, sales
 from rackline.plans.nightly import nightly_close as _nightly_close
 from rackline.session import scratch_path
 from rackline.sinks.export import export_csv, export_json_lines, read_json_lines, read_lines
@@ -361,6 +362,22 @@ def audit_histories(spark: SparkSession, root: str) -> DataFrame:
     return insights.audit_histories(_tables(spark, root))
 
 
+def price_history_two_times(spark: SparkSession, root: str) -> DataFrame:
+    """When each price held, and when the shop knew it."""
+    return _price_history_two_times(_tables(spark, root))
+
+
+def price_change_effect(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, days: int = 28) -> DataFrame:
+    """A product's sales in the four weeks before and after each price change."""
+    return histories.price_change_effect(_tables(spark, root), as_of, days)
+
+
+def stock_levels_by_month(spark: SparkSession, root: str, until: datetime = datetime(2024, 1, 1),
+                          allow_sellout: bool = False) -> DataFrame:
+    """Average stock and time sold out, per product and month."""
+    return histories.stock_levels_by_month(_tables(spark, root), until, allow_sellout)
+
+
 def nightly_close(spark: SparkSession, root: str, output: str | None = None,
                   as_of: datetime = DEFAULT_AS_OF, allow_sellout: bool = False) -> DataFrame:
     """Post new sales and prices, publish the tables, and run the reports on them."""
