@@ -1,23 +1,31 @@
 """Running sales totals kept up to date as receipt lines stream in.
 
-Redelivered lines are dropped by a streaming ``dropDuplicates`` on
-``line_id`` (the seen ids are the state), then lines are summed per customer
-or per product.  The aggregate combines inside each task before its
-shuffle, so the best-selling product costs one row per task and comes out
-exact.  Use the RocksDB state store for the seen-id state on large feeds.
+Redelivered lines are dropped by their ``line_id`` (the seen ids are kept
+packed, as a state row per line outgrows the executors on long feeds), then
+lines are summed per customer or per product.  The aggregate combines inside
+each task before its shuffle, so the best-selling product costs one row per
+task and comes out exact.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rackline.functions.money import line_amount
+from rackline.schemas import MONEY
+from rackline.streaming.packed import first_arrivals
 
 
 def _valid_stream_lines(lines: DataFrame) -> DataFrame:
-    kept = lines.where((F.col("quantity") > 0) & (F.col("unit_price") > 0))
-    return kept.dropDuplicates(["line_id"]).withColumn("amount", line_amount())
+    kept = lines.where(
+        (F.col("quantity") > 0) & (F.col("unit_price") > 0)
+        & F.col("receipt_id").isNotNull() & F.col("product_id").isNotNull()
+    ).withColumn("cents", (line_amount() * 100).cast("long"))
+    new = first_arrivals(kept, "line_id", ["receipt_id", "product_id", "quantity", "cents"])
+    return new.withColumn("amount", (F.col("cents") * F.lit(Decimal("0.01"))).cast(MONEY))
 
 
 def customer_totals(lines: DataFrame, tables) -> DataFrame:

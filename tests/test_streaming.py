@@ -118,3 +118,30 @@ def test_a_repeated_batch_adds_nothing(spark, scratch_dir):
         before = runner.read_takings(spark, scratch_dir, batch)
         takings.add_sales(before, sales, tills).write.parquet(runner._attempt(scratch_dir, batch))
     assert [tuple(map(int, r[3:])) for r in runner.read_takings(spark, scratch_dir).collect()] == [(2, 4, 6)]
+
+
+def _state_rows(query) -> int:
+    query.awaitTermination()
+    return sum(o.numRowsTotal for o in query.lastProgress.stateOperators)
+
+
+def _many_lines(spark, folder):
+    """3,000 lines of one product, one receipt and one customer, the last 100 of them delivered twice."""
+    ids = [*range(1, 3001), *range(2901, 3001)]
+    t = shop(
+        spark,
+        products=[(1, "A", "d", money(5), 1, 1, 1, 1)],
+        customers=[(1, "Ann", None)],
+        receipts=[(1, 1, None, ts("2025-01-01 00:00:00"))],
+        receipt_lines=[(i, 1, 1, money(2), 1, None) for i in ids],
+    )
+    t["receipt_lines"].write.parquet(f"{folder}/lines/0")
+    return t, runner.feed(spark, f"{folder}/lines/*", "receipt_lines", None)
+
+
+def test_customer_totals_keep_seen_lines_in_few_state_rows(spark, scratch_dir):
+    t, lines = _many_lines(spark, scratch_dir)
+    assert _state_rows(runner.start_customer_totals(lines, t, f"{scratch_dir}/sink", f"{scratch_dir}/ck")) == 2
+    got = runner.read_totals(
+        spark, f"{scratch_dir}/sink", "customer_id long, total_spent decimal(22,2), units_bought long", "customer_id")
+    assert [tuple(map(int, r)) for r in got.collect()] == [(1, 6000, 3000)]
