@@ -145,3 +145,11 @@ def test_customer_totals_keep_seen_lines_in_few_state_rows(spark, scratch_dir):
     got = runner.read_totals(
         spark, f"{scratch_dir}/sink", "customer_id long, total_spent decimal(22,2), units_bought long", "customer_id")
     assert [tuple(map(int, r)) for r in got.collect()] == [(1, 6000, 3000)]
+
+
+def test_product_totals_keep_seen_lines_in_few_state_rows(spark, scratch_dir):
+    t, lines = _many_lines(spark, scratch_dir)
+    assert _state_rows(runner.start_product_totals(lines, t, f"{scratch_dir}/sink", f"{scratch_dir}/ck")) == 2
+    got = runner.read_totals(
+        spark, f"{scratch_dir}/sink", "product_id long, units_sold long, revenue decimal(22,2)", "product_id")
+    assert [tuple(map(int, r)) for r in got.collect()] == [(1, 3000, 6000)]
