@@ -153,3 +153,13 @@ def test_product_totals_keep_seen_lines_in_few_state_rows(spark, scratch_dir):
     got = runner.read_totals(
         spark, f"{scratch_dir}/sink", "product_id long, units_sold long, revenue decimal(22,2)", "product_id")
     assert [tuple(map(int, r)) for r in got.collect()] == [(1, 3000, 6000)]
+
+
+def test_takings_keep_lines_and_receipts_in_few_state_rows(spark, scratch_dir):
+    t, lines = _many_lines(spark, scratch_dir)
+    t["receipts"].write.parquet(f"{scratch_dir}/receipts/0")
+    tills = spark.createDataFrame([(1, 4, "store")], "receipt_id long, till_id long, channel string")
+    assert _state_rows(runner.start_till_takings(
+        lines, runner.feed(spark, f"{scratch_dir}/receipts/*", "receipts"), tills,
+        f"{scratch_dir}/sink", f"{scratch_dir}/ck")) == 1
+    assert [tuple(map(int, r[3:])) for r in runner.read_takings(spark, f"{scratch_dir}/sink").collect()] == [(1, 3000, 6000)]
