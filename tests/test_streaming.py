@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rackline.operators import stock
 from rackline.streaming import runner, takings
+from rackline.streaming.packed import GROUPS
 from rackline.streaming.stateful import PRICE_OUT
 from tests.builders import money, rows, shop, ts
 
@@ -163,3 +164,24 @@ def test_takings_keep_lines_and_receipts_in_few_state_rows(spark, scratch_dir):
         lines, runner.feed(spark, f"{scratch_dir}/receipts/*", "receipts"), tills,
         f"{scratch_dir}/sink", f"{scratch_dir}/ck")) == 1
     assert [tuple(map(int, r[3:])) for r in runner.read_takings(spark, f"{scratch_dir}/sink").collect()] == [(1, 3000, 6000)]
+
+
+def _check_many_products(spark, folder) -> int:
+    """A line of one unit for each of 3,000 products with 0, 1 or 2 in stock; returns the number of state rows."""
+    ids = range(1, 3001)
+    t = shop(
+        spark,
+        products=[(i, "A", "d", money(5), 1, 1, 1, 1) for i in ids],
+        inventory=[(i, i, i % 3) for i in ids],
+        receipts=[(1, 1, None, ts("2025-01-01 00:00:00"))],
+        receipt_lines=[(i, 1, i, money(2), 1, None) for i in ids],
+    )
+    t["receipt_lines"].write.parquet(f"{folder}/lines/0")
+    lines = runner.feed(spark, f"{folder}/lines/*", "receipt_lines", None)
+    return _state_rows(runner.start_stock_ledger(lines, t, f"{folder}/sink", f"{folder}/ck"))
+
+
+def test_stock_stream_folds_many_products_together(spark, scratch_dir):
+    assert _check_many_products(spark, scratch_dir) <= GROUPS
+    ledger = runner.read_appended(spark, f"{scratch_dir}/sink/ledger", "product_id long, old_stock int, new_stock int")
+    assert rows(ledger, ["product_id"]) == [(i, 2, 1) for i in range(2, 3001, 3)]
