@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rackline.operators import stock
 from rackline.streaming import runner, takings
 from rackline.streaming.packed import GROUPS
-from rackline.streaming.stateful import PRICE_OUT
+from rackline.streaming.stateful import LINE_OUT, PRICE_OUT
 from tests.builders import money, rows, shop, ts
 
 
@@ -185,3 +185,10 @@ def test_stock_stream_folds_many_products_together(spark, scratch_dir):
     assert _check_many_products(spark, scratch_dir) <= GROUPS
     ledger = runner.read_appended(spark, f"{scratch_dir}/sink/ledger", "product_id long, old_stock int, new_stock int")
     assert rows(ledger, ["product_id"]) == [(i, 2, 1) for i in range(2, 3001, 3)]
+
+
+def test_refused_lines_of_many_products_keep_their_reasons(spark, scratch_dir):
+    assert _check_many_products(spark, scratch_dir) <= GROUPS
+    refused = runner.read_appended(spark, f"{scratch_dir}/sink/refused", LINE_OUT)
+    assert rows(refused, ["line_id"]) == [
+        (i, i, 1, [stock.ZERO_STOCK, stock.INSUFFICIENT][i % 3], i % 3, i % 3) for i in range(1, 3001) if i % 3 < 2]
