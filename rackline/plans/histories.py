@@ -12,7 +12,7 @@ from rackline.operators.dedupe import lines_are_distinct
 from rackline.operators.latest import latest_per_key
 from rackline.operators.prices import price_change_log
 from rackline.operators.sales import lines_with_receipts, valid_lines
-from rackline.operators.scan import ROWS_PER_CHUNK, plan_chunks, prefix_aggregate, previous_row, seconds_ordinal
+from rackline.operators.scan import ROWS_PER_CHUNK, prefix_aggregate, previous_row, seconds_ordinal
 from rackline.session import cut_lineage
 
 WIDE_MONEY = "decimal(22,2)"
@@ -42,12 +42,9 @@ def price_change_effect(tables, as_of: datetime = DEFAULT_AS_OF, days: int = 28,
     timeline = cut_lineage(
         edges.withColumns({"is_sale": F.lit(0), "units": F.lit(0).cast("long"), "amount": F.lit(0).cast(WIDE_MONEY)})
         .unionByName(sold.withColumn("is_sale", F.lit(1)), allowMissingColumns=True), "sales_and_changes")
-    ordinal = seconds_ordinal("at")
-    chunks = plan_chunks(timeline, ordinal, rows_per_chunk)
-    order = ["at", "is_sale", "id", "edge"]
-    totals = timeline
-    for value in ("units", "amount"):
-        totals = prefix_aggregate(totals, ["product_id"], order, value, f"{value}_so_far", ordinal=ordinal, chunking=chunks)
+    totals = prefix_aggregate(
+        timeline, ["product_id"], ["at", "is_sale", "id", "edge"], ["units", "amount"], ["units_so_far", "amount_so_far"],
+        ordinal=seconds_ordinal("at"), rows_per_chunk=rows_per_chunk)
     at = lambda name, value: F.max(F.when(F.col("edge") == name, F.col(f"{value}_so_far")))
     between = lambda start, end, value: at(end, value) - at(start, value)
     sums = totals.where("is_sale = 0").groupBy(F.col("id").alias("price_change_id")).agg(

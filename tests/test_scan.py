@@ -6,9 +6,10 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from rackline.operators.ids import assign_ids
-from rackline.operators.scan import prefix_aggregate, previous_row
+from rackline.operators.scan import plan_chunks, prefix_aggregate, previous_row
 
 
 @pytest.fixture(scope="module")
@@ -41,3 +42,11 @@ def test_new_ids_are_dense_and_ordered(spark):
     df = spark.createDataFrame([(o,) for o in (50, 10, 40, 30, 20)], "o long")
     got = sorted(tuple(r) for r in assign_ids(df, "id", ["o"], 100, rows_per_chunk=2).collect())
     assert got == [(10, 101), (20, 102), (30, 103), (40, 104), (50, 105)]
+
+
+def test_only_keys_with_many_rows_are_cut(skewed):
+    _, df = skewed
+    chunking = plan_chunks(df, F.col("o"), 300, "k")
+    assert chunking.large == (1,)
+    cut = df.groupBy("k").agg(F.countDistinct(chunking.column(F.col("o"))).alias("chunks")).collect()
+    assert {k: n for k, n in cut if n > 1} == {1: 3}
