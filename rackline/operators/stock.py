@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from rackline.functions.dates import ntz
 from rackline.functions.money import line_amount
-from rackline.operators.dedupe import distinct_lines
+from rackline.operators.dedupe import dedupe_within_receipts, distinct_lines, lines_are_distinct
 from rackline.operators.joins import checked_broadcast
 from rackline.operators.latest import latest_per_key
 from rackline.operators.scan import ROWS_PER_CHUNK, Chunking, plan_chunks, prefix_aggregate
@@ -98,7 +98,8 @@ def classified_lines(tables) -> DataFrame:
     A line is valid with a positive quantity and unit price whose receipt and
     product exist; one with a null quantity or price is not.
     """
-    lines = distinct_lines(tables).select(
+    lines = tables["receipt_lines"]
+    lines = (lines if lines_are_distinct(tables) else dedupe_within_receipts(lines)).select(
         "line_id", "receipt_id", "product_id", "unit_price", "quantity"
     )
     receipts = checked_broadcast(
@@ -111,9 +112,9 @@ def classified_lines(tables) -> DataFrame:
         opening_stock(tables["inventory"]).select("product_id", F.col("stock").alias("start"))
     )
     joined = (
-        lines.join(products, "product_id", "left")
+        lines.join(receipts, "receipt_id", "left")
+        .join(products, "product_id", "left")
         .join(stock, "product_id", "left")
-        .join(receipts, "receipt_id", "left")
     )
     return joined.select(
         "line_id", "receipt_id", "product_id", "unit_price", "quantity",
@@ -142,7 +143,7 @@ def admission_breakpoints(
     """
     pending = candidates.select("product_id", "line_id", "quantity", "start")
     if chunking is None:
-        chunking = plan_chunks(pending, F.col("line_id"), rows_per_chunk)
+        chunking = plan_chunks(pending, F.col("line_id"), rows_per_chunk, "product_id")
     found: list[DataFrame] = []
     round_no = 0
     while True:
@@ -228,7 +229,7 @@ def admit_candidates(
     lines that could still be accepted are folded in rounds on their own, and
     a running sum over the later lines alone gives the stock they saw.
     """
-    chunking = plan_chunks(candidates, F.col("line_id"), rows_per_chunk)
+    chunking = plan_chunks(candidates, F.col("line_id"), rows_per_chunk, "product_id")
     scanned = prefix_aggregate(
         candidates, ["product_id"], ["line_id"], "quantity", "_cum", chunking=chunking,
     )
@@ -345,7 +346,7 @@ def closing_from_outcomes(inventory: DataFrame, admitted: DataFrame) -> DataFram
         .agg(F.sum("quantity").cast("long").alias("_sold"))
     )
     used_row = opening_stock(inventory).select("product_id", F.col("inventory_id").alias("_used_id"))
-    sold = sold.join(used_row, "product_id")
+    sold = cut_lineage(sold.join(used_row, "product_id"), "units_sold")
     inv = inventory.select("inventory_id", "product_id", F.col("stock").alias("opening_stock"))
     joined = inv.join(checked_broadcast(sold), "product_id", "left")
     sold_units = F.when(
