@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from rackline.operators.dedupe import dedupe_within_receipts
+from rackline.operators.sales import valid_lines
 
 
 def _shuffles(df) -> int:
@@ -20,3 +23,10 @@ def test_work_per_receipt_needs_no_further_shuffle(spark):
     lines = spark.createDataFrame([(1, 7), (2, 7)], "line_id long, receipt_id long")
     kept = dedupe_within_receipts(lines)
     assert _shuffles(kept.groupBy("receipt_id").count()) == _shuffles(kept)
+
+
+def test_valid_lines_join_their_receipts_without_another_shuffle(spark):
+    lines = spark.createDataFrame(
+        [(1, 7, 2, Decimal("3.50"))], "line_id long, receipt_id long, quantity int, unit_price decimal(12,2)")
+    kept = valid_lines(lines)
+    assert _shuffles(kept.groupBy("receipt_id").count()) == _shuffles(kept)
