@@ -32,8 +32,10 @@ def price_change_effect(tables, as_of: datetime = DEFAULT_AS_OF, days: int = 28,
         "price_changes")
     lines = valid_lines(tables["receipt_lines"], lines_are_distinct(tables)).select(
         "line_id", "receipt_id", "product_id", "quantity", "amount")
-    sold = lines_with_receipts(lines, tables["receipts"], as_of, None, ("sold_at",)).groupBy(
-        "product_id", F.col("sold_at").alias("at")).agg(F.sum("quantity").alias("units"), F.sum("amount").cast(WIDE_MONEY).alias("amount"))
+    # Every period ends by ``as_of``, so sales from then on, which include those without a time, count in none.
+    sold = lines_with_receipts(lines, tables["receipts"], as_of, None, ("sold_at",)).where(F.col("sold_at") < ntz(as_of)).select(
+        "product_id", F.col("sold_at").alias("at"), F.lit(1).alias("is_sale"),
+        F.col("quantity").cast("long").alias("units"), F.col("amount").cast(WIDE_MONEY).alias("amount"))
     period = F.make_dt_interval(days=F.lit(days))
     edge = lambda name, at: F.struct(F.lit(name).alias("edge"), at.alias("at"))
     edges = changes.select("product_id", F.col("price_change_id").alias("id"), F.inline(F.array(
@@ -41,9 +43,10 @@ def price_change_effect(tables, as_of: datetime = DEFAULT_AS_OF, days: int = 28,
     # At one instant edges come before sales, which thus count from the edge on.
     timeline = cut_lineage(
         edges.withColumns({"is_sale": F.lit(0), "units": F.lit(0).cast("long"), "amount": F.lit(0).cast(WIDE_MONEY)})
-        .unionByName(sold.withColumn("is_sale", F.lit(1)), allowMissingColumns=True), "sales_and_changes")
+        .unionByName(sold, allowMissingColumns=True), "sales_and_changes")
+    # Only edges are read and they add nothing, so rows of one instant and kind may come in any order.
     totals = prefix_aggregate(
-        timeline, ["product_id"], ["at", "is_sale", "id", "edge"], ["units", "amount"], ["units_so_far", "amount_so_far"],
+        timeline, ["product_id"], ["at", "is_sale"], ["units", "amount"], ["units_so_far", "amount_so_far"],
         ordinal=seconds_ordinal("at"), rows_per_chunk=rows_per_chunk)
     at = lambda name, value: F.max(F.when(F.col("edge") == name, F.col(f"{value}_so_far")))
     between = lambda start, end, value: at(end, value) - at(start, value)

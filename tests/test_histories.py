@@ -8,6 +8,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from rackline.operators.price_versions import price_history_two_times
+from rackline.plans import histories
 from rackline.plans.histories import price_change_effect, stock_levels_by_month
 from tests.builders import money, rows, shop, ts
 
@@ -89,3 +90,16 @@ def test_stock_levels(spark, rows_per_chunk):
         (1, date(2023, 12, 1), 31 * day, 15.5 * day, 2.5), (2, date(2023, 12, 1), 10, 10, -2.0)]
     sold_out = rows(stock_levels_by_month(tables, allow_sellout=True), ["product_id", "month"])
     assert [r[3] for r in sold_out] == [0, 0, 0, 10]
+
+
+def test_sales_outside_every_period_are_not_put_in_order(spark, monkeypatch):
+    ordered = []
+    scan = histories.prefix_aggregate
+    monkeypatch.setattr(histories, "prefix_aggregate", lambda df, *a, **k: (ordered.append(df), scan(df, *a, **k))[1])
+    as_of = ts("2025-06-01")
+    tables = shop(
+        spark, products=PRODUCTS, price_updates=[(1, 1, ts("2025-05-04"), money(12))],
+        receipts=[(1, 1, None, ts("2025-05-31")), (2, 1, None, None), (3, 1, None, as_of)],
+        receipt_lines=[(i, i, 1, money(12), i, None) for i in (1, 2, 3)])
+    assert [r[5:] for r in rows(price_change_effect(tables, as_of))] == [(0, money(0), 1, money(12))]
+    assert ordered[0].where("is_sale = 1").count() == 1
