@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from rackline.operators import stock
-from rackline.streaming import runner, takings
+from rackline.streaming import packed, runner, stateful, takings
 from rackline.streaming.packed import GROUPS
 from rackline.streaming.stateful import LINE_OUT, PRICE_OUT
 from tests.builders import money, rows, shop, ts
@@ -192,3 +193,20 @@ def test_refused_lines_of_many_products_keep_their_reasons(spark, scratch_dir):
     refused = runner.read_appended(spark, f"{scratch_dir}/sink/refused", LINE_OUT)
     assert rows(refused, ["line_id"]) == [
         (i, i, 1, [stock.ZERO_STOCK, stock.INSUFFICIENT][i % 3], i % 3, i % 3) for i in range(1, 3001) if i % 3 < 2]
+
+
+class _State:
+    """Stands in for the state of one group."""
+
+    exists = False
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_new_lines_leave_a_group_as_one_row():
+    state, lines = _State(), pd.DataFrame({"_group": 1, "cents": range(5000), "_id": range(5000)})
+    for part, new in ((lines[:3000], 3000), (lines[2000:], 2000), (lines, 0)):
+        out = [o for o in packed._first_arrivals((1,), iter([part]), state) if len(o)]
+        assert [len(o) for o in out] == [1] * bool(new)
+        assert sum(len(o["cents"][0]) for o in out) == new
