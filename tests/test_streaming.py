@@ -210,3 +210,10 @@ def test_new_lines_leave_a_group_as_one_row():
         out = [o for o in packed._first_arrivals((1,), iter([part]), state) if len(o)]
         assert [len(o) for o in out] == [1] * bool(new)
         assert sum(len(o["cents"][0]) for o in out) == new
+
+
+def test_checked_lines_leave_a_group_as_one_row():
+    lines = pd.DataFrame({"line_id": range(3000), "product_id": 7, "quantity": 1, "start": 1000, "valid": True})
+    out = list(stateful._make_stock_fold(False)((1,), iter([lines]), _State()))
+    assert [len(o) for o in out] == [1]
+    assert list(out[0]["stock_after"][0][[0, 998, 999]]) == [999, 1, 1]
