@@ -280,7 +280,7 @@ def admit_sales(
 
     Columns: line_id, product_id, quantity, status, stock_before, stock_after.
     """
-    lines = cut_lineage(classified_lines(tables))
+    lines = cut_lineage(classified_lines(tables).select("line_id", "product_id", "quantity", "valid", "start"))
     candidates = lines.where(F.col("valid") & F.col("start").isNotNull())
     admitted = admit_candidates(
         candidates.select("product_id", "line_id", "quantity", "start"),

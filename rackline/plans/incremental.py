@@ -234,6 +234,7 @@ def run_admission_batch(
         "start", F.coalesce(F.col("_carried"), F.col("start"))
     ).drop("_carried")
     run_dir = _new_attempt(state_root, run)
+    classified = classified.select("line_id", "product_id", "quantity", "valid", "start")
     classified.write.parquet(f"{run_dir}/_classified")
     classified = spark.read.parquet(f"{run_dir}/_classified")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from rackline.operators import stock
 from rackline.plans import insights
 from tests.builders import money, rows, shop, ts
 
@@ -23,6 +24,12 @@ def _written(monkeypatch, module) -> list:
     return found
 
 
+def test_admission_writes_no_prices_or_receipts(spark, monkeypatch):
+    written = _written(monkeypatch, stock)
+    assert rows(stock.admit_sales(_sold(spark)), ["line_id"]) == [(1, 1, 3, "accepted", 10, 7), (2, 1, 8, "insufficient", 7, 7)]
+    assert written[0] == ["line_id", "product_id", "quantity", "valid", "start"]
+
+
 def test_markdowns_write_no_amounts(spark, monkeypatch):
     written = _written(monkeypatch, insights)
     assert rows(insights.markdowns_given(_sold(spark))) == [(1, 11, money(55), money(52), money(3), 3)]
