@@ -34,7 +34,7 @@ from rackline.operators.dedupe import dedupe_receipt_lines
 from rackline.operators.joins import checked_broadcast
 from rackline.operators.latest import latest_per_key
 from rackline.operators.prices import HISTORY_COLUMNS, history_rows, usable_updates
-from rackline.operators.scan import ROWS_PER_CHUNK, previous_row, seconds_ordinal
+from rackline.operators.scan import ROWS_PER_CHUNK, plan_chunks, previous_row, seconds_ordinal
 from rackline.schemas import MONEY
 
 COMMITTED = "_committed"
@@ -233,23 +233,10 @@ def run_admission_batch(
     classified = classified.join(checked_broadcast(carried), "product_id", "left").withColumn(
         "start", F.coalesce(F.col("_carried"), F.col("start"))
     ).drop("_carried")
+    chunking = plan_chunks(lines, F.col("line_id"), rows_per_chunk, "product_id")
+    outcomes = stock_ops.line_outcomes(stock_ops.settle_lines(
+        classified.select("line_id", "product_id", "quantity", "valid", "start"), chunking, allow_sellout, rows_per_chunk))
     run_dir = _new_attempt(state_root, run)
-    classified = classified.select("line_id", "product_id", "quantity", "valid", "start")
-    classified.write.parquet(f"{run_dir}/_classified")
-    classified = spark.read.parquet(f"{run_dir}/_classified")
-
-    candidates = classified.where(F.col("valid") & F.col("start").isNotNull())
-    admitted = stock_ops.admit_candidates(
-        candidates.select("product_id", "line_id", "quantity", "start"), allow_sellout, rows_per_chunk
-    )
-    cols = ["line_id", "product_id", "quantity", "status", "stock_before", "stock_after"]
-    others = classified.where(~(F.col("valid") & F.col("start").isNotNull())).select(
-        "line_id", "product_id", "quantity",
-        F.when(~F.col("valid"), F.lit(stock_ops.INVALID)).otherwise(F.lit(stock_ops.NO_INVENTORY)).alias("status"),
-        F.lit(None).cast("int").alias("stock_before"),
-        F.lit(None).cast("int").alias("stock_after"),
-    )
-    outcomes = admitted.select(*cols).unionByName(others.select(*cols))
     outcomes.withColumn("run", F.lit(run).cast("long")).write.parquet(f"{run_dir}/outcomes")
     outcomes = spark.read.parquet(f"{run_dir}/outcomes")
     closing = latest_per_key(

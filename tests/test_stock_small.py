@@ -112,3 +112,33 @@ def test_fold_equals_brute_force_with_a_hot_product(spark, seed, sellout, chunk)
     t = _tables(spark, lines, inventory)
     got = {r[0]: r[3:] for r in rows(stock.admit_sales(t, allow_sellout=sellout, rows_per_chunk=chunk))}
     assert got == _brute_force(lines, opening, sellout)
+
+
+@pytest.mark.parametrize("sellout, chunk", [(False, 30), (True, 1000)])
+def test_sums_agree_with_the_outcomes_of_single_lines(spark, sellout, chunk):
+    rnd = random.Random(7)
+    lines = [(i, rnd.choice([1, 1, 2, 3, 4, 9]), rnd.choice([-1, 1, 1, 2, 5, 9])) for i in range(1, 70)]
+    opening = {1: 30, 2: 9, 3: 0}
+    t = _tables(spark, lines, [(i, p, s) for i, (p, s) in enumerate(opening.items(), 1)])
+    valid = [line for line in lines if line[2] > 0 and line[1] != 9]
+    outcomes = _brute_force(valid, opening, sellout)
+    refused, sold = {}, dict.fromkeys(opening, 0)
+    for i, product, quantity in lines:
+        status = outcomes.get(i, ("invalid",))[0]
+        if status == "accepted":
+            sold[product] += quantity
+        else:
+            n, units = refused.get((product, status), (0, 0))
+            refused[product, status] = (n + 1, units + quantity)
+    got = stock.refused_sales_by_product(t, sellout, chunk)
+    assert {(r[0], r[1]): r[2:] for r in rows(got)} == refused
+    assert {r[1]: r[3] for r in rows(stock.closing_inventory(t, sellout, chunk))} == sold
+    assert rows(stock.stock_by_category(t, sellout, chunk)) == [
+        ("C", 3, 39, sum(sold.values()), 39 - sum(sold.values()))]
+
+
+def test_closing_stock_writes_lines_once(spark, monkeypatch):
+    written, write = [], stock.cut_lineage
+    monkeypatch.setattr(stock, "cut_lineage", lambda df, *name: written.append(df.columns) or write(df, *name))
+    assert {r[0]: r[2:] for r in rows(stock.closing_inventory(_tables(spark, LINES, INVENTORY)))}[1] == (5, 4, 1)
+    assert sum("valid" in columns for columns in written) == 1
