@@ -427,12 +427,32 @@ def closing_inventory(
 def refused_sales_by_product(
     tables, allow_sellout: bool = False, rows_per_chunk: int = ROWS_PER_CHUNK
 ) -> DataFrame:
-    """Per product and refusal reason: number of lines and units refused."""
-    admitted = admit_sales(tables, allow_sellout, rows_per_chunk)
+    """Per product and refusal reason: number of lines and units refused.
+
+    A product is out of stock from its first refusal on if nothing was left
+    then, else after the later line that took the rest, if one did.  All other
+    lines that came too late for the stock were refused as insufficient,
+    except those accepted, which are taken off again.
+    """
+    admission = settle_sales(tables, allow_sellout, rows_per_chunk)
+    last = admission.late.groupBy("product_id").agg(
+        F.sum("quantity").alias("_taken"), F.max("line_id").alias("_last"))
+    emptied = admission.points.join(last, "product_id", "left").select(
+        "product_id",
+        F.when(F.col("r") == 0, F.col("k")).when(F.col("r") == F.col("_taken"), F.col("_last") + 1).alias("_empty_from"),
+    ).where(F.col("_empty_from").isNotNull())
+    is_empty = F.coalesce(_position() >= F.col("_empty_from"), F.lit(False))
+    one, quantity = F.lit(1).alias("lines"), F.col("quantity").cast("long").alias("units")
+    refused = admission.short.join(checked_broadcast(emptied), "product_id", "left").select(
+        "product_id", F.when(is_empty, F.lit(ZERO_STOCK)).otherwise(F.lit(INSUFFICIENT)).alias("status"), one, quantity)
+    accepted_after_all = admission.late.select(
+        "product_id", F.lit(INSUFFICIENT).alias("status"), F.lit(-1).alias("lines"), (-quantity).alias("units"))
+    others = admission.lines.where(~_stocked()).select("product_id", _unstocked_status().alias("status"), one, quantity)
     return (
-        admitted.where(F.col("status") != ACCEPTED)
+        refused.unionByName(accepted_after_all).unionByName(others)
         .groupBy("product_id", "status")
-        .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("long").alias("units"))
+        .agg(F.sum("lines").alias("lines"), F.sum("units").alias("units"))
+        .where(F.col("lines") > 0)
     )
 
 
