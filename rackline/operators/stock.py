@@ -541,12 +541,7 @@ def stock_by_category(
 ) -> DataFrame:
     """Per category: products with stock, opening stock, units admitted in
     order and closing stock (from each product's stock row)."""
-    admitted = admit_sales(tables, allow_sellout, rows_per_chunk)
-    sold = (
-        admitted.where(F.col("status") == ACCEPTED)
-        .groupBy("product_id")
-        .agg(F.sum("quantity").cast("long").alias("_sold"))
-    )
+    sold = units_sold(settle_sales(tables, allow_sellout, rows_per_chunk))
     opening = opening_stock(tables["inventory"]).select("product_id", F.col("stock").alias("_open"))
     categories = tables["products"].select("product_id", "category_id").join(
         checked_broadcast(tables["categories"].select("category_id", "category")), "category_id"
