@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from rackline.functions.dates import DEFAULT_AS_OF
 from rackline.functions.money import line_amount
 from rackline.operators import prices, stock
-from rackline.operators.dedupe import dedupe_receipt_lines
 from rackline.plans.reports import dashboard_refresh
 from rackline.schemas import SHOP_TABLES
 from rackline.sinks.tables import Publication, read_added
@@ -44,16 +43,17 @@ def nightly_close(spark: SparkSession, root: str, output: str, as_of: datetime =
     current = ShopTables(spark, root, published=output)
     raw = ShopTables(spark, root)
     tables = _Ledgered({t: current[t] for t in SHOP_TABLES if t not in ("receipt_lines", "price_updates")})
-    tables["receipt_lines"] = new(dedupe_receipt_lines(raw["receipt_lines"]), "line_outcomes", "line_id")
+    tables["receipt_lines"] = new(raw["receipt_lines"], "line_outcomes", "line_id")
     tables["price_updates"] = new(raw["price_updates"], "applied_updates", "seq")
 
     night = Publication(spark, output)
-    outcomes = night.write("_outcomes", stock.admit_sales(tables, allow_sellout))
-    accepted = outcomes.where(F.col("status") == stock.ACCEPTED).select("line_id")
-    priced = tables["receipt_lines"].join(accepted, "line_id").select(
+    # Receipts and prices travel with the outcomes, so the feed isn't read and joined again for the sales.
+    admission = stock.settle_sales(dict(tables), allow_sellout, carry=("receipt_id", "unit_price"))
+    outcomes = night.write("_outcomes", stock.line_outcomes(admission))
+    priced = outcomes.where(F.col("status") == stock.ACCEPTED).select(
         "line_id", "receipt_id", "product_id", "unit_price", "quantity", line_amount().alias("amount"))
     closing = stock.closing_from_outcomes(tables["inventory"], outcomes).select("inventory_id", "product_id", "stock")
-    night.add("line_outcomes", outcomes)
+    night.add("line_outcomes", outcomes.drop("receipt_id", "unit_price"))
     night.add("stock_history", stock.ledger_rows(outcomes, tables["movement_types"], as_of))
     night.add("applied_updates", tables["price_updates"].select("seq").distinct())
     history = night.add("price_history", prices.price_change_log(tables))
