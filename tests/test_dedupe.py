@@ -30,3 +30,10 @@ def test_valid_lines_join_their_receipts_without_another_shuffle(spark):
         [(1, 7, 2, Decimal("3.50"))], "line_id long, receipt_id long, quantity int, unit_price decimal(12,2)")
     kept = valid_lines(lines)
     assert _shuffles(kept.groupBy("receipt_id").count()) == _shuffles(kept)
+
+
+def test_copies_are_found_by_sorting_not_in_a_hash_table(spark):
+    lines = spark.createDataFrame([(1, 7), (1, 7), (2, 7)], "line_id long, receipt_id long")
+    plan = dedupe_within_receipts(lines)._jdf.queryExecution().executedPlan().toString()
+    # Only lines without an id are grouped.
+    assert "keys=[line_id" in plan and "keys=[receipt_id" not in plan
