@@ -34,3 +34,14 @@ def test_markdowns_write_no_amounts(spark, monkeypatch):
     written = _written(monkeypatch, insights)
     assert rows(insights.markdowns_given(_sold(spark))) == [(1, 11, money(55), money(52), money(3), 3)]
     assert "amount" not in written[0]
+
+
+def test_baskets_mark_the_first_product_of_a_receipt(spark, monkeypatch):
+    written = _written(monkeypatch, insights)
+    tables = shop(
+        spark, products=[(p, "Tee", "d", money(5), 1, 1, 1, 1) for p in (1, 2)],
+        receipts=[(r, 1, None, ts("2025-01-01 00:00:00")) for r in (1, 2, 3)],
+        receipt_lines=[(1, 1, 1, money(4), 3, None), (1, 1, 1, money(4), 3, None), (2, 1, 2, money(5), 1, None),
+                       (3, 1, 1, money(5), 1, None), (4, 2, 1, money(5), 1, None), (5, 3, 9, money(5), 1, None)])
+    assert rows(insights.products_bought_together(tables, 1)) == [(1, 2, 1, 0.5, 1.0, 1.0)]
+    assert written[0] == ["receipt_id", "product_id", "is_first"]
